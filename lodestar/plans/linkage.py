@@ -105,3 +105,70 @@ def preview_label_counts(spark: SparkSession, data_dir: str, n: int = PREVIEW_LI
     """Label counts among the first ``n`` lines; headers are removed after the limit."""
     first = _lines(spark, data_dir).orderBy("line_id").limit(n)
     return L.label_counts(load_pairs(first).good)
+
+
+# DuckDB SQL stating what the linkage queries return, over the table linkage_lines.
+_DEC = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+_SCORE_EXPRS = ",\n        ".join(
+    f"CASE WHEN f[{k + 3}] = '?' THEN NULL ELSE TRY_CAST(f[{k + 3}] AS DOUBLE) END AS s{k}" for k in range(9)
+)
+_SCORE_OK = " AND ".join(f"(f[{k + 3}] = '?' OR regexp_full_match(f[{k + 3}], '{_DEC}'))" for k in range(9))
+PARSED_PAIRS_SQL = f"""
+SELECT line_id, file_name,
+        CAST(f[1] AS INTEGER) AS id_1, CAST(f[2] AS INTEGER) AS id_2,
+        {_SCORE_EXPRS},
+        lower(f[12]) = 'true' AS is_match
+FROM (SELECT line_id, file_name, string_split(line, ',') AS f FROM linkage_lines WHERE NOT contains(line, 'id_1'))
+WHERE len(f) >= 12
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND {_SCORE_OK}
+  AND lower(f[12]) IN ('true', 'false')
+"""
+_SCORE_SUM_SQL = " + ".join(f"coalesce(s{k}, 0)" for k in (2, 5, 6, 7, 8))
+LABEL_COUNTS_SQL = f"SELECT is_match, count(*)::BIGINT AS pairs FROM ({PARSED_PAIRS_SQL}) GROUP BY is_match"
+SCORED_PAIRS_SQL = f"SELECT line_id, id_1, id_2, is_match, {_SCORE_SUM_SQL} AS score FROM ({PARSED_PAIRS_SQL})"
+THRESHOLD_COUNTS_SQL = f"""
+SELECT t.threshold, s.is_match, count(*)::BIGINT AS pairs
+FROM ({SCORED_PAIRS_SQL}) s, (VALUES (4.0::DOUBLE), (2.0::DOUBLE)) t(threshold)
+WHERE s.score >= t.threshold GROUP BY t.threshold, s.is_match
+"""
+_FEATURE_ROWS = ", ".join(f"({k}, '{name}')" for k, name in enumerate(FEATURES))
+
+
+def _per_feature_sql(select_list: str, group: str = "") -> str:
+    cases = " ".join(f"WHEN {k} THEN s{k}" for k in range(9))
+    grp = f"{group}, " if group else ""
+    return f"""
+SELECT {grp}x.name AS feature, {select_list}
+FROM (SELECT *, CASE f.k {cases} END AS v FROM ({PARSED_PAIRS_SQL}) p, (VALUES {_FEATURE_ROWS}) f(k, name)) x
+GROUP BY {grp}x.name
+"""
+
+
+COLUMN_STATS_SQL = _per_feature_sql(
+    "count(v)::BIGINT AS n, avg(v) AS mean, stddev_pop(v) AS stdev, min(v) AS min, max(v) AS max"
+)
+PROFILE_BY_LABEL_SQL = _per_feature_sql(
+    "count(v)::BIGINT AS n, count(*) FILTER (WHERE v IS NULL)::BIGINT AS missing, avg(v) AS mean, "
+    "stddev_pop(v) AS stdev, min(v) AS min, max(v) AS max",
+    "is_match",
+)
+FEATURE_CONTRAST_SQL = _per_feature_sql(
+    "count(*) FILTER (WHERE v IS NULL)::BIGINT AS missing, avg(v) FILTER (WHERE is_match) AS match_mean, "
+    "avg(v) FILTER (WHERE NOT is_match) AS nonmatch_mean, "
+    "avg(v) FILTER (WHERE is_match) - avg(v) FILTER (WHERE NOT is_match) AS mean_diff"
+)
+PREVIEW_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY line_id)::INTEGER AS rank, line_id, line
+FROM (SELECT line_id, line FROM linkage_lines ORDER BY line_id LIMIT 10)
+"""
+PREVIEW_LABEL_COUNTS_SQL = LABEL_COUNTS_SQL.replace(
+    "FROM linkage_lines WHERE", "FROM (SELECT * FROM linkage_lines ORDER BY line_id LIMIT 10) WHERE"
+)
+SORTED_LABEL_COUNTS_SQL = f"""
+WITH c AS ({LABEL_COUNTS_SQL})
+SELECT 'label' AS order_by, row_number() OVER (ORDER BY is_match)::INTEGER AS rank, is_match, pairs FROM c
+UNION ALL SELECT 'count', row_number() OVER (ORDER BY pairs, is_match)::INTEGER, is_match, pairs FROM c
+UNION ALL SELECT 'count_desc', row_number() OVER (ORDER BY pairs DESC, is_match)::INTEGER, is_match, pairs FROM c
+"""

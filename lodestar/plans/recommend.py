@@ -193,3 +193,60 @@ def merge_alias_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert keyed on alias_id: batch rows replace table rows, other table rows stay."""
     kept = table.join(batch.select("alias_id"), "alias_id", "left_anti")
     return kept.select(*ALIAS_COLUMNS).unionByName(batch.select(*ALIAS_COLUMNS))
+
+
+# DuckDB SQL stating what the recommendation queries return, over play_lines, item_name_lines, alias_lines.
+_INT = "[+-]?[0-9]+"
+
+
+def _int_ok(e: str) -> str:
+    return f"(regexp_full_match({e}, '{_INT}') AND TRY_CAST({e} AS INTEGER) IS NOT NULL)"
+
+
+PARSED_PLAYS_SQL = f"""
+SELECT line_id, TRY_CAST(f[1] AS INTEGER) AS user_id, TRY_CAST(f[2] AS INTEGER) AS item_id,
+       TRY_CAST(f[3] AS INTEGER) AS plays
+FROM (SELECT line_id, string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM play_lines)
+WHERE len(f) = 3 AND {_int_ok('f[1]')} AND {_int_ok('f[2]')} AND {_int_ok('f[3]')}
+"""
+ITEM_NAMES_SQL = rf"""
+SELECT line_id, TRY_CAST(left(line, p - 1) AS INTEGER) AS item_id,
+       regexp_replace(substr(line, p + 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name
+FROM (SELECT line_id, line, strpos(line, chr(9)) AS p FROM item_name_lines)
+WHERE p > 0 AND {_int_ok('left(line, p - 1)')}
+"""
+ALIAS_TABLE_SQL = rf"""
+SELECT TRY_CAST(f[1] AS INTEGER) AS alias_id, arg_max(TRY_CAST(f[2] AS INTEGER), line_id) AS canonical_id,
+       max(line_id) AS line_id
+FROM (SELECT line_id, line, st, string_split(st, chr(9)) AS f
+      FROM (SELECT line_id, line, regexp_replace(line, '\t+$', '') AS st FROM alias_lines))
+WHERE line <> '' AND st <> '' AND f[1] <> '' AND len(f) >= 2 AND {_int_ok('f[1]')} AND {_int_ok('f[2]')}
+GROUP BY 1
+"""
+CANONICAL_PLAYS_SQL = f"""
+SELECT p.line_id, p.user_id, coalesce(a.canonical_id, p.item_id) AS item_id, p.item_id AS raw_item_id, p.plays
+FROM ({PARSED_PLAYS_SQL}) p LEFT JOIN ({ALIAS_TABLE_SQL}) a ON p.item_id = a.alias_id
+"""
+FIRST_NAMES_SQL = f"SELECT item_id, arg_min(name, line_id) AS name FROM ({ITEM_NAMES_SQL}) GROUP BY item_id"
+ITEM_NAMES_FIRST_SQL = f"""
+SELECT n.item_id, n.name FROM ({FIRST_NAMES_SQL}) n
+WHERE n.item_id IN (SELECT item_id FROM ({CANONICAL_PLAYS_SQL}))
+"""
+PLAY_ID_STATS_SQL = f"""
+SELECT 'user_id' AS "column", count(*)::BIGINT AS n, avg(user_id::DOUBLE) AS mean, stddev_pop(user_id::DOUBLE) AS stdev,
+       min(user_id)::DOUBLE AS min, max(user_id)::DOUBLE AS max FROM ({PARSED_PLAYS_SQL})
+UNION ALL
+SELECT 'item_id', count(*)::BIGINT, avg(item_id::DOUBLE), stddev_pop(item_id::DOUBLE), min(item_id)::DOUBLE,
+       max(item_id)::DOUBLE FROM ({PARSED_PLAYS_SQL})
+"""
+ITEM_PLAY_TOTALS_SQL = f"""
+SELECT c.item_id, count(*)::BIGINT AS play_lines, sum(c.plays)::BIGINT AS total_plays,
+       count(DISTINCT c.user_id)::BIGINT AS listeners, any_value(n.name) AS name
+FROM ({CANONICAL_PLAYS_SQL}) c LEFT JOIN ({FIRST_NAMES_SQL}) n ON c.item_id = n.item_id
+GROUP BY c.item_id
+"""
+_FIRST_USER_SQL = f"(SELECT user_id FROM ({PARSED_PLAYS_SQL}) ORDER BY line_id LIMIT 1)"
+USER_HISTORY_SQL = f"SELECT DISTINCT item_id FROM ({PARSED_PLAYS_SQL}) WHERE user_id = {_FIRST_USER_SQL}"
+HISTORY_NAMES_SQL = f"""
+SELECT line_id, item_id, name FROM ({ITEM_NAMES_SQL}) WHERE item_id IN ({USER_HISTORY_SQL})
+"""

@@ -204,3 +204,82 @@ def trip_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB SQL stating what the zone-free trip queries return, over the table trip_rows.
+_TS = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_NUM = r"^[\x00-\x20]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)[\x00-\x20]*$"
+
+
+def _ms_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 0 WHEN regexp_full_match({c}, '{_TS}') "
+            f"THEN epoch_ms(try_strptime({c}, '%Y-%m-%d %H:%M:%S')) END")
+
+
+def _num_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 0.0 WHEN regexp_matches({c}, '{_NUM}') "
+            f"THEN TRY_CAST(regexp_extract({c}, '{_NUM}', 1) AS DOUBLE) END")
+
+
+_TIME_SRC = {"pickup_ms": "pickup_datetime", "dropoff_ms": "dropoff_datetime"}
+_COORD_SRC = {"pickup_x": "pickup_longitude", "pickup_y": "pickup_latitude",
+              "dropoff_x": "dropoff_longitude", "dropoff_y": "dropoff_latitude"}
+_VALUES_SQL = ", ".join([f"{_ms_sql(s)} AS {o}" for o, s in _TIME_SRC.items()]
+                        + [f"{_num_sql(s)} AS {o}" for o, s in _COORD_SRC.items()])
+_BAD_SQL = ", ".join(
+    f"CASE WHEN {s} IS NOT NULL AND ({_ms_sql(s) if s in _TIME_SRC.values() else _num_sql(s)}) IS NULL THEN '{s}' END"
+    for s in [*_TIME_SRC.values(), *_COORD_SRC.values()]
+)
+TRIP_FIELDS_SQL = f"""
+SELECT row_id, hack_license AS license, {_VALUES_SQL},
+       list_sort(list_filter([{_BAD_SQL}], lambda x: x IS NOT NULL)) AS bad_fields
+FROM trip_rows
+"""
+PARSED_TRIPS_SQL = f"""
+SELECT row_id, license, pickup_ms, dropoff_ms, pickup_x, pickup_y, dropoff_x, dropoff_y
+FROM ({TRIP_FIELDS_SQL}) WHERE len(bad_fields) = 0
+"""
+TRIP_QUARANTINE_SQL = f"SELECT row_id, bad_fields FROM ({TRIP_FIELDS_SQL}) WHERE len(bad_fields) > 0"
+TRIP_DURATION_HISTOGRAM_SQL = f"""
+SELECT (dropoff_ms - pickup_ms) // 3600000 AS hours, count(*)::BIGINT AS trips FROM ({PARSED_TRIPS_SQL}) GROUP BY 1
+"""
+SQL_TRIP_HOURS_SQL = f"""
+SELECT row_id, (dropoff_ms - pickup_ms) // 3600000 AS hours FROM ({PARSED_TRIPS_SQL})
+WHERE (dropoff_ms - pickup_ms) // 3600000 BETWEEN 0 AND 3
+"""
+CLEANED_TRIPS_SQL = f"""
+SELECT * FROM ({PARSED_TRIPS_SQL})
+WHERE (dropoff_ms - pickup_ms) // 3600000 BETWEEN 0 AND 3
+  AND pickup_x <> 0 AND pickup_y <> 0 AND dropoff_x <> 0 AND dropoff_y <> 0
+"""
+LICENSE_SESSIONS_SQL = f"""
+SELECT row_id, license, row_number() OVER (PARTITION BY license
+       ORDER BY pickup_ms, dropoff_ms, pickup_x, pickup_y, dropoff_x, dropoff_y, row_id) AS seq
+FROM ({CLEANED_TRIPS_SQL})
+"""
+_GAPS_SQL = f"""
+SELECT row_id, license, next_row_id, (next_pickup_ms - dropoff_ms) // 1000 AS seconds
+FROM (SELECT *, lead(row_id) OVER w AS next_row_id, lead(pickup_ms) OVER w AS next_pickup_ms
+      FROM ({CLEANED_TRIPS_SQL})
+      WINDOW w AS (PARTITION BY license ORDER BY pickup_ms, dropoff_ms, pickup_x, pickup_y, dropoff_x, dropoff_y, row_id))
+WHERE next_row_id IS NOT NULL
+"""
+LICENSE_IDLE_SUMMARY_SQL = f"""
+SELECT s.license, s.trips, coalesce(g.gaps, 0)::BIGINT AS gaps, coalesce(g.positive_gaps, 0)::BIGINT AS positive_gaps,
+       coalesce(g.idle_seconds, 0)::BIGINT AS idle_seconds, g.mean_idle_seconds
+FROM (SELECT license, count(*)::BIGINT AS trips FROM ({CLEANED_TRIPS_SQL}) GROUP BY license) s
+LEFT JOIN (SELECT license, count(*) AS gaps, count(*) FILTER (WHERE seconds > 0) AS positive_gaps,
+                  sum(seconds) FILTER (WHERE seconds > 0) AS idle_seconds,
+                  avg(seconds) FILTER (WHERE seconds > 0) AS mean_idle_seconds
+           FROM ({_GAPS_SQL}) GROUP BY license) g
+ON s.license IS NOT DISTINCT FROM g.license
+"""
+TRIP_CLEANING_FUNNEL_SQL = f"""
+SELECT 1 AS step_no, 'raw' AS step, count(*)::BIGINT AS rows FROM trip_rows
+UNION ALL SELECT 2, 'parsed', count(*)::BIGINT FROM ({PARSED_TRIPS_SQL})
+UNION ALL SELECT 3, 'duration', count(*)::BIGINT FROM ({PARSED_TRIPS_SQL})
+          WHERE (dropoff_ms - pickup_ms) // 3600000 BETWEEN 0 AND 3
+UNION ALL SELECT 4, 'coords', count(*)::BIGINT FROM ({CLEANED_TRIPS_SQL})
+UNION ALL SELECT 5, 'gaps', count(*)::BIGINT FROM ({_GAPS_SQL})
+UNION ALL SELECT 6, 'positive_gaps', count(*)::BIGINT FROM ({_GAPS_SQL}) WHERE seconds > 0
+"""

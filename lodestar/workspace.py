@@ -2,8 +2,9 @@
 
 Jobs never invent a machine-local folder.  They write under the shared folder
 the session names in ``spark.checkpoint.dir`` (the same folder Spark uses to
-cut lineage), inside a fresh sub-folder per run, so a run never touches files
-made by another run.
+cut lineage), or, when that is unset, under the session's SQL warehouse
+folder, inside a fresh sub-folder per run, so a run never touches files made
+by another run.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails if it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (else the SQL warehouse folder)."""
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         try:
@@ -25,10 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             base = None
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs write their tables under this "
-            "shared folder; set it when building the session"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not base:
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set: jobs write their tables under this shared folder")
     return base.rstrip("/")
 
 
