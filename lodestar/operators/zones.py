@@ -17,7 +17,7 @@ from lodestar.functions.geometry import geom_area, geom_segments
 
 NO_ZONE = "NA"
 # Height of the horizontal bands that index zone edges, in coordinate units.
-DEFAULT_BAND = 1.0 / 256
+DEFAULT_BAND = 1.0 / 2048
 # Largest number of (band, edge) rows shipped to every task.
 MAX_BROADCAST_EDGES = 2_000_000
 
