@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geometry import geom_area, geom_segments
+from lodestar.functions.geometry import geom_area, geom_bbox, geom_segments
 
 NO_ZONE = "NA"
 # Height of the horizontal bands that index zone edges, in coordinate units.
-DEFAULT_BAND = 1.0 / 2048
-# Largest number of (band, edge) rows shipped to every task.
+DEFAULT_BAND = 1.0 / 1024
+# Side of the grid cells whose zone is known without an edge test, in coordinate units.
+DEFAULT_CELL = 1.0 / 512
+# Largest number of (band, edge) entries or grid cells shipped to every task.
 MAX_BROADCAST_EDGES = 2_000_000
 
 
@@ -71,8 +73,8 @@ def zone_bands(zones: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     )
 
 
-def _inside(edges: Column, x: Column, y: Column) -> Column:
-    """Name of the lowest-ranked zone whose interior holds (x, y), else NULL."""
+def _crossings(edges: Column, x: Column, y: Column) -> tuple:
+    """Zones whose edges a rightward ray from (x, y) crosses (one entry per crossing), and zones with (x, y) on an edge."""
     on_edge = F.filter(
         edges,
         lambda e: (F.least(e["x1"], e["x2"]) <= x)
@@ -88,6 +90,11 @@ def _inside(edges: Column, x: Column, y: Column) -> Column:
     )
     crossed = F.transform(crossing, lambda e: F.struct(e["rank"].alias("rank"), e["name"].alias("name")))
     boundary = F.transform(on_edge, lambda e: e["rank"])
+    return crossed, boundary
+
+
+def _first_inside(crossed: Column, boundary: Column) -> Column:
+    """Name of the lowest-ranked zone crossed an odd number of times and not on its boundary."""
     inside = F.filter(
         F.array_distinct(crossed),
         lambda z: (F.size(F.filter(crossed, lambda c: c["rank"] == z["rank"])) % 2 == 1)
@@ -96,6 +103,74 @@ def _inside(edges: Column, x: Column, y: Column) -> Column:
     return F.array_min(inside)["name"]
 
 
+def zone_cells(zones: DataFrame, cell: float = DEFAULT_CELL, band: float = DEFAULT_BAND,
+               bands: DataFrame = None) -> DataFrame:
+    """Grid cells over the zone boxes: ``cx``, ``cy`` and ``label``.
+
+    A cell no zone edge touches (closed cell, so edges on its border count)
+    lies wholly inside or outside every zone, so its centre's zone is the
+    zone of every point in it: ``label`` holds that name.  Cells an edge
+    touches have a NULL ``label`` and need the exact edge test.
+    """
+    if bands is None:
+        bands = zone_bands(zones, band)
+    box = geom_bbox(F.col("geom"))
+    covered = zones.select(
+        F.explode(F.sequence(F.floor(box["xmin"] / cell), F.floor(box["xmax"] / cell))).alias("cx"),
+        box["ymin"].alias("_y0"),
+        box["ymax"].alias("_y1"),
+    ).select("cx", F.explode(F.sequence(F.floor(F.col("_y0") / cell), F.floor(F.col("_y1") / cell))).alias("cy"))
+    covered = covered.distinct()
+
+    segs = zones.select(F.explode(geom_segments(F.col("geom"))).alias("s")).select("s.*")
+    y_lo, y_hi = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = segs.withColumn("cy", F.explode(F.sequence(F.ceil(y_lo / cell) - 1, F.floor(y_hi / cell))))
+    ya = F.greatest(y_lo, F.col("cy") * cell)
+    yb = F.least(y_hi, (F.col("cy") + 1) * cell)
+    flat = F.col("y1") == F.col("y2")
+    xa_raw = F.col("x1") + (ya - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    xb_raw = F.col("x1") + (yb - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    eps = cell * 1e-6
+    xa = F.when(flat, F.least("x1", "x2")).otherwise(F.least(xa_raw, xb_raw)) - eps
+    xb = F.when(flat, F.greatest("x1", "x2")).otherwise(F.greatest(xa_raw, xb_raw)) + eps
+    touched = rows.where(ya <= yb).select(
+        F.explode(F.sequence(F.ceil(xa / cell) - 1, F.floor(xb / cell))).alias("cx"), "cy"
+    ).distinct()
+
+    centres = covered.join(touched, ["cx", "cy"], "left_anti").select(
+        "cx", "cy", ((F.col("cx") + 0.5) * cell).alias("_x"), ((F.col("cy") + 0.5) * cell).alias("_y")
+    )
+    pure = _lookup_edges(centres, "_x", "_y", "label", bands, band).select("cx", "cy", "label")
+    return pure.unionByName(touched.select("cx", "cy", F.lit(None).cast("string").alias("label")))
+
+
+def _sized_broadcast(df: DataFrame, size_expr, limit: int) -> DataFrame:
+    # The zone index depends only on the map; ship it whole when its size is proven small.
+    if limit:
+        size = df.select(size_expr).first()[0] or 0
+        if size <= limit:
+            return F.broadcast(df)
+    return df
+
+
+def _lookup_edges(points: DataFrame, x: str, y: str, out: str, bands: DataFrame, band: float,
+                  needed: Column = None, broadcast_limit: int = MAX_BROADCAST_EDGES) -> DataFrame:
+    key, edges = f"_band_{out}", f"_edges_{out}"
+    idx = bands.select(F.col("band").alias(key), F.col("edges").alias(edges))
+    idx = _sized_broadcast(idx, F.sum(F.size(edges)), broadcast_limit)
+    py = F.col(y)
+    wanted = ~F.isnan(py) if needed is None else (needed & ~F.isnan(py))
+    keyed = points.withColumn(key, F.when(wanted, F.floor(py / band)))
+    joined = keyed.join(idx, on=key, how="left")
+    crossed, boundary = _crossings(F.col(edges), F.col(x), py)
+    cr, on = f"_cross_{out}", f"_on_{out}"
+    # The crossing lists are built once per point, then only the short lists are scanned per zone.
+    staged = joined.withColumn(cr, F.when(F.col(edges).isNotNull(), crossed)).withColumn(
+        on, F.when(F.col(edges).isNotNull(), boundary))
+    name = _first_inside(F.col(cr), F.col(on))
+    return staged.withColumn(out, F.coalesce(name, F.lit(NO_ZONE))).drop(key, edges, cr, on)
+
+
 def assign_zone(
     points: DataFrame,
     x: str,
@@ -104,27 +179,37 @@ def assign_zone(
     out: str,
     band: float = DEFAULT_BAND,
     bands: DataFrame = None,
+    cells: DataFrame = None,
+    cell: float = DEFAULT_CELL,
     broadcast_limit: int = MAX_BROADCAST_EDGES,
 ) -> DataFrame:
     """Add ``out``: the name of the first zone (lowest ``rank``) whose interior holds (x, y).
 
     Points on a zone edge, in a hole, outside every zone, at NaN or at zero
     coordinates outside the map get ``"NA"``.  Exactly one row comes out per
-    input row.  ``zones`` needs ``rank``, ``name`` and ``geom``; pass ``bands``
-    (from :func:`zone_bands`) to reuse an index across calls.
+    input row.  ``zones`` needs ``rank``, ``name`` and ``geom``.
+
+    Most points fall in a grid cell no zone edge touches and take that
+    cell's label from a broadcast hash join; only points in cells an edge
+    touches run the exact edge test against their latitude band.  Pass
+    ``bands`` (:func:`zone_bands`) and ``cells`` (:func:`zone_cells`) to reuse
+    the index across calls.
     """
     if bands is None:
         bands = zone_bands(zones, band)
-    key = f"_band_{out}"
-    edges = f"_edges_{out}"
-    idx = bands.select(F.col("band").alias(key), F.col("edges").alias(edges))
-    if broadcast_limit:
-        # The index depends only on the zone map; ship it whole when its size is proven small.
-        size = idx.select(F.sum(F.size(edges))).first()[0] or 0
-        if size <= broadcast_limit:
-            idx = F.broadcast(idx)
-    py = F.col(y)
-    with_band = points.withColumn(key, F.when(~F.isnan(py), F.floor(py / band)))
-    joined = with_band.join(idx, on=key, how="left")
-    name = _inside(F.col(edges), F.col(x), py)
-    return joined.withColumn(out, F.coalesce(name, F.lit(NO_ZONE))).drop(key, edges)
+    if cells is None:
+        cells = zone_cells(zones, cell, band, bands)
+    cx, cy, lab, hit = f"_cx_{out}", f"_cy_{out}", f"_label_{out}", f"_hit_{out}"
+    grid = cells.select(F.col("cx").alias(cx), F.col("cy").alias(cy), F.col("label").alias(lab),
+                        F.lit(True).alias(hit))
+    grid = _sized_broadcast(grid, F.count(F.lit(1)), broadcast_limit)
+    finite = ~F.isnan(F.col(x)) & ~F.isnan(F.col(y))
+    keyed = points.withColumn(cx, F.when(finite, F.floor(F.col(x) / cell))).withColumn(
+        cy, F.when(finite, F.floor(F.col(y) / cell))
+    )
+    labelled = keyed.join(grid, [cx, cy], "left")
+    mixed = F.col(hit).isNotNull() & F.col(lab).isNull()
+    exact = _lookup_edges(labelled, x, y, f"_exact_{out}", bands, band, needed=mixed,
+                          broadcast_limit=broadcast_limit)
+    result = F.when(F.col(lab).isNotNull(), F.col(lab)).otherwise(F.col(f"_exact_{out}"))
+    return exact.withColumn(out, result).drop(cx, cy, lab, hit, f"_exact_{out}")
