@@ -1,11 +1,20 @@
 """Rank zone maps and label points with the first zone whose interior holds them.
 
 A zone map is small and fixed while the points grow with the data, so the
-lookup ships the zone edges to every task, bucketed into horizontal bands:
-a point only meets the edges of its own band.  Containment is the even-odd
-ray test (holes and multi-part zones included) plus an exact on-edge test,
-because a point on a zone's boundary is not inside it.  Everything runs as
-JVM expressions; no Python touches the points.
+map is turned once into a grid index that every task receives whole (after
+its size is checked):
+
+* a cell no zone edge touches lies wholly inside or outside every zone, so
+  it carries its answer and a point in it needs only a hash lookup;
+* a cell an edge touches carries a reference point whose zones are known and
+  the few edges in the cell.  A point's zones differ from the reference
+  point's exactly for the zones whose edges the segment between them crosses
+  an odd number of times, and a point on an edge is not inside that zone.
+
+The zones of the reference points come from counting, per grid row, the
+zone edges a rightward ray crosses (even-odd rule, so holes and multi-part
+zones work).  Everything runs as JVM expressions and joins; no Python touches
+the points.
 """
 
 from __future__ import annotations
@@ -16,12 +25,12 @@ from pyspark.sql import functions as F
 from lodestar.functions.geometry import geom_area, geom_bbox, geom_segments
 
 NO_ZONE = "NA"
-# Height of the horizontal bands that index zone edges, in coordinate units.
-DEFAULT_BAND = 1.0 / 1024
-# Side of the grid cells whose zone is known without an edge test, in coordinate units.
+# Side of the grid cells of the zone index, in coordinate units.
 DEFAULT_CELL = 1.0 / 512
-# Largest number of (band, edge) entries or grid cells shipped to every task.
-MAX_BROADCAST_EDGES = 2_000_000
+# Largest zone index (cells plus edge entries) shipped whole to every task.
+MAX_BROADCAST_CELLS = 4_000_000
+# Reference points tried in a cell an edge touches, as fractions of the cell side.
+REFERENCE_OFFSETS = [(0.5, 0.5), (0.25, 0.25), (0.75, 0.25), (0.25, 0.75), (0.75, 0.75)]
 
 
 def rank_zones(features: DataFrame, group: list, code: str, area: str, pos: str) -> DataFrame:
@@ -57,118 +66,116 @@ def zone_rows(features: DataFrame, group: list, code_prop: str, name_prop: str)
     return rank_zones(zones, group, "code", "area", "pos")
 
 
-def zone_bands(zones: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """Index zone edges by horizontal band: ``band``, ``edges`` (rank, name, x1, y1, x2, y2)."""
-    segs = zones.select("rank", "name", F.explode(geom_segments(F.col("geom"))).alias("s"))
-    y_lo = F.least("s.y1", "s.y2")
-    y_hi = F.greatest("s.y1", "s.y2")
-    banded = segs.select(
-        "rank",
-        "name",
-        "s.*",
-        F.explode(F.sequence(F.floor(y_lo / band), F.floor(y_hi / band))).alias("band"),
-    )
-    return banded.groupBy("band").agg(
-        F.collect_list(F.struct("rank", "name", "x1", "y1", "x2", "y2")).alias("edges")
-    )
+def zone_edges(zones: DataFrame) -> DataFrame:
+    """Every edge of every zone ring: rank, x1, y1, x2, y2."""
+    return zones.select("rank", F.explode(geom_segments(F.col("geom"))).alias("s")).select("rank", "s.*")
 
 
-def _crossings(edges: Column, x: Column, y: Column) -> tuple:
-    """Zones whose edges a rightward ray from (x, y) crosses (one entry per crossing), and zones with (x, y) on an edge."""
-    on_edge = F.filter(
-        edges,
-        lambda e: (F.least(e["x1"], e["x2"]) <= x)
-        & (x <= F.greatest(e["x1"], e["x2"]))
-        & (F.least(e["y1"], e["y2"]) <= y)
-        & (y <= F.greatest(e["y1"], e["y2"]))
-        & ((e["x2"] - e["x1"]) * (y - e["y1"]) == (e["y2"] - e["y1"]) * (x - e["x1"])),
-    )
-    crossing = F.filter(
-        edges,
-        lambda e: ((e["y1"] > y) != (e["y2"] > y))
-        & (((x - e["x1"]) * (e["y2"] - e["y1"]) - (y - e["y1"]) * (e["x2"] - e["x1"])) * F.signum(e["y2"] - e["y1"]) < 0),
-    )
-    crossed = F.transform(crossing, lambda e: F.struct(e["rank"].alias("rank"), e["name"].alias("name")))
-    boundary = F.transform(on_edge, lambda e: e["rank"])
-    return crossed, boundary
-
-
-def _first_inside(crossed: Column, boundary: Column) -> Column:
-    """Name of the lowest-ranked zone crossed an odd number of times and not on its boundary."""
-    inside = F.filter(
-        F.array_distinct(crossed),
-        lambda z: (F.size(F.filter(crossed, lambda c: c["rank"] == z["rank"])) % 2 == 1)
-        & ~F.array_contains(boundary, z["rank"]),
-    )
-    return F.array_min(inside)["name"]
+def _rasterize(edges: DataFrame, cell: float) -> DataFrame:
+    """Each edge once per grid cell it touches (closed cells: an edge on a cell border touches both)."""
+    y_lo, y_hi = F.least("y1", "y2"), F.greatest("y1", "y2")
+    rows = edges.withColumn("cy", F.explode(F.sequence(F.ceil(y_lo / cell) - 1, F.floor(y_hi / cell))))
+    ya = F.greatest(y_lo, F.col("cy") * cell)
+    yb = F.least(y_hi, (F.col("cy") + 1) * cell)
+    flat = F.col("y1") == F.col("y2")
+    slope = (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    xa_raw = F.col("x1") + (ya - F.col("y1")) * slope
+    xb_raw = F.col("x1") + (yb - F.col("y1")) * slope
+    eps = cell * 1e-6
+    xa = F.when(flat, F.least("x1", "x2")).otherwise(F.least(xa_raw, xb_raw)) - eps
+    xb = F.when(flat, F.greatest("x1", "x2")).otherwise(F.greatest(xa_raw, xb_raw)) + eps
+    return rows.where(ya <= yb).withColumn("cx", F.explode(F.sequence(F.ceil(xa / cell) - 1, F.floor(xb / cell))))
 
 
-def zone_cells(zones: DataFrame, cell: float = DEFAULT_CELL, band: float = DEFAULT_BAND,
-               bands: DataFrame = None) -> DataFrame:
-    """Grid cells over the zone boxes: ``cx``, ``cy`` and ``label``.
+def _zones_at(points: DataFrame, edges: DataFrame, cell: float, keys: list) -> DataFrame:
+    """Ranks of the zones holding each point (even-odd rule), for points on no edge: ``keys`` + ``inside``.
 
-    A cell no zone edge touches (closed cell, so edges on its border count)
-    lies wholly inside or outside every zone, so its centre's zone is the
-    zone of every point in it: ``label`` holds that name.  Cells an edge
-    touches have a NULL ``label`` and need the exact edge test.
+    Points carry ``px``, ``py`` and ``cy`` (their grid row); only the edges
+    crossing that row's span are joined, then the crossings right of each
+    point are counted per zone.
     """
-    if bands is None:
-        bands = zone_bands(zones, band)
+    y_lo, y_hi = F.least("y1", "y2"), F.greatest("y1", "y2")
+    by_row = edges.withColumn("cy", F.explode(F.sequence(F.floor(y_lo / cell), F.floor(y_hi / cell))))
+    joined = points.join(by_row, "cy")
+    straddle = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
+    right = ((F.col("px") - F.col("x1")) * (F.col("y2") - F.col("y1"))
+             - (F.col("py") - F.col("y1")) * (F.col("x2") - F.col("x1"))) * F.signum(F.col("y2") - F.col("y1")) < 0
+    counts = joined.where(straddle & right).groupBy(*keys, "rank").agg(F.count(F.lit(1)).alias("n"))
+    inside = counts.where(F.col("n") % 2 == 1).groupBy(*keys).agg(F.collect_list("rank").alias("inside"))
+    return points.select(*keys).join(inside, keys, "left").select(
+        *keys, F.coalesce("inside", F.array().cast("array<int>")).alias("inside"))
+
+
+def _on_edge(e: Column, x: Column, y: Column) -> Column:
+    return ((F.least(e["x1"], e["x2"]) <= x) & (x <= F.greatest(e["x1"], e["x2"]))
+            & (F.least(e["y1"], e["y2"]) <= y) & (y <= F.greatest(e["y1"], e["y2"]))
+            & ((e["x2"] - e["x1"]) * (y - e["y1"]) == (e["y2"] - e["y1"]) * (x - e["x1"])))
+
+
+def zone_grid(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """The grid index of a zone map: ``cx``, ``cy``, ``best`` and, for cells edges touch, ``rx``, ``ry``, ``inside``, ``edges``.
+
+    ``best`` is the answer (lowest zone rank, NULL for none) of a cell no edge
+    touches.  A touched cell holds a reference point (``rx``, ``ry``) on none
+    of its edges, the ranks of the zones holding it (``inside``) and its
+    edges (rank, x1, y1, x2, y2).  Cells outside every zone box are absent.
+    """
+    edges = zone_edges(zones)
     box = geom_bbox(F.col("geom"))
     covered = zones.select(
-        F.explode(F.sequence(F.floor(box["xmin"] / cell), F.floor(box["xmax"] / cell))).alias("cx"),
-        box["ymin"].alias("_y0"),
-        box["ymax"].alias("_y1"),
-    ).select("cx", F.explode(F.sequence(F.floor(F.col("_y0") / cell), F.floor(F.col("_y1") / cell))).alias("cy"))
+        F.explode(F.sequence(F.floor(box["xmin"] / cell) - 1, F.floor(box["xmax"] / cell))).alias("cx"),
+        box["ymin"].alias("_y0"), box["ymax"].alias("_y1"),
+    ).select("cx", F.explode(F.sequence(F.floor(F.col("_y0") / cell) - 1, F.floor(F.col("_y1") / cell))).alias("cy"))
     covered = covered.distinct()
+    touched = _rasterize(edges, cell).groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("rank", "x1", "y1", "x2", "y2")).alias("edges"))
+    cells = covered.join(touched, ["cx", "cy"], "left")
+
+    offsets = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(ox).alias("ox"), F.lit(oy).alias("oy"))
+                        for i, (ox, oy) in enumerate(REFERENCE_OFFSETS)])
+    tries = cells.select("cx", "cy", "edges", F.explode(offsets).alias("o")).where(
+        F.col("edges").isNotNull() | (F.col("o.k") == 0))
+    px = (F.col("cx") + F.col("o.ox")) * cell
+    py = (F.col("cy") + F.col("o.oy")) * cell
+    tries = tries.select("cx", "cy", F.col("o.k").alias("k"), px.alias("px"), py.alias("py"),
+                         F.coalesce(F.exists("edges", lambda e: _on_edge(e, px, py)), F.lit(False)).alias("on"))
+    pick = tries.where(~F.col("on")).groupBy("cx", "cy").agg(F.min("k").alias("k"))
+    refs = tries.join(pick, ["cx", "cy", "k"])
+    held = _zones_at(refs, edges, cell, ["cx", "cy"])
+    refs = refs.join(held, ["cx", "cy"])
+    out = cells.join(refs.select("cx", "cy", F.col("px").alias("rx"), F.col("py").alias("ry"), "inside"),
+                     ["cx", "cy"], "left")
+    return out.select(
+        "cx", "cy",
+        F.when(F.col("edges").isNull(), F.array_min("inside")).alias("best"),
+        F.when(F.col("edges").isNotNull(), F.col("rx")).alias("rx"),
+        F.when(F.col("edges").isNotNull(), F.col("ry")).alias("ry"),
+        F.when(F.col("edges").isNotNull(), F.col("inside")).alias("inside"),
+        "edges",
+    )
 
-    segs = zones.select(F.explode(geom_segments(F.col("geom"))).alias("s")).select("s.*")
-    y_lo, y_hi = F.least("y1", "y2"), F.greatest("y1", "y2")
-    rows = segs.withColumn("cy", F.explode(F.sequence(F.ceil(y_lo / cell) - 1, F.floor(y_hi / cell))))
-    ya = F.greatest(y_lo, F.col("cy") * cell)
-    yb = F.least(y_hi, (F.col("cy") + 1) * cell)
-    flat = F.col("y1") == F.col("y2")
-    xa_raw = F.col("x1") + (ya - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    xb_raw = F.col("x1") + (yb - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    eps = cell * 1e-6
-    xa = F.when(flat, F.least("x1", "x2")).otherwise(F.least(xa_raw, xb_raw)) - eps
-    xb = F.when(flat, F.greatest("x1", "x2")).otherwise(F.greatest(xa_raw, xb_raw)) + eps
-    touched = rows.where(ya <= yb).select(
-        F.explode(F.sequence(F.ceil(xa / cell) - 1, F.floor(xb / cell))).alias("cx"), "cy"
-    ).distinct()
 
-    centres = covered.join(touched, ["cx", "cy"], "left_anti").select(
-        "cx", "cy", ((F.col("cx") + 0.5) * cell).alias("_x"), ((F.col("cy") + 0.5) * cell).alias("_y")
+def _best_near_reference(x: Column, y: Column, rx: Column, ry: Column, inside: Column, edges: Column) -> Column:
+    """Lowest rank of the zones holding (x, y), from a reference point's zones and the edges between them."""
+    def orient(ax, ay, bx, by, cx_, cy_):
+        return (bx - ax) * (cy_ - ay) - (by - ay) * (cx_ - ax)
+
+    on = F.transform(F.filter(edges, lambda e: _on_edge(e, x, y)), lambda e: e["rank"])
+    crossed = F.transform(
+        F.filter(
+            edges,
+            lambda e: ((orient(rx, ry, x, y, e["x1"], e["y1"]) >= 0) != (orient(rx, ry, x, y, e["x2"], e["y2"]) >= 0))
+            & (orient(e["x1"], e["y1"], e["x2"], e["y2"], rx, ry) * orient(e["x1"], e["y1"], e["x2"], e["y2"], x, y) < 0),
+        ),
+        lambda e: e["rank"],
     )
-    pure = _lookup_edges(centres, "_x", "_y", "label", bands, band).select("cx", "cy", "label")
-    return pure.unionByName(touched.select("cx", "cy", F.lit(None).cast("string").alias("label")))
-
-
-def _sized_broadcast(df: DataFrame, size_expr, limit: int) -> DataFrame:
-    # The zone index depends only on the map; ship it whole when its size is proven small.
-    if limit:
-        size = df.select(size_expr).first()[0] or 0
-        if size <= limit:
-            return F.broadcast(df)
-    return df
-
-
-def _lookup_edges(points: DataFrame, x: str, y: str, out: str, bands: DataFrame, band: float,
-                  needed: Column = None, broadcast_limit: int = MAX_BROADCAST_EDGES) -> DataFrame:
-    key, edges = f"_band_{out}", f"_edges_{out}"
-    idx = bands.select(F.col("band").alias(key), F.col("edges").alias(edges))
-    idx = _sized_broadcast(idx, F.sum(F.size(edges)), broadcast_limit)
-    py = F.col(y)
-    wanted = ~F.isnan(py) if needed is None else (needed & ~F.isnan(py))
-    keyed = points.withColumn(key, F.when(wanted, F.floor(py / band)))
-    joined = keyed.join(idx, on=key, how="left")
-    crossed, boundary = _crossings(F.col(edges), F.col(x), py)
-    cr, on = f"_cross_{out}", f"_on_{out}"
-    # The crossing lists are built once per point, then only the short lists are scanned per zone.
-    staged = joined.withColumn(cr, F.when(F.col(edges).isNotNull(), crossed)).withColumn(
-        on, F.when(F.col(edges).isNotNull(), boundary))
-    name = _first_inside(F.col(cr), F.col(on))
-    return staged.withColumn(out, F.coalesce(name, F.lit(NO_ZONE))).drop(key, edges, cr, on)
+    candidates = F.array_distinct(F.concat(inside, crossed))
+    held = F.filter(
+        candidates,
+        lambda z: ((F.when(F.array_contains(inside, z), 1).otherwise(0) + F.size(F.filter(crossed, lambda c: c == z))) % 2
+                   == 1) & ~F.array_contains(on, z),
+    )
+    return F.array_min(held)
 
 
 def assign_zone(
@@ -177,39 +184,33 @@ def assign_zone(
     y: str,
     zones: DataFrame,
     out: str,
-    band: float = DEFAULT_BAND,
-    bands: DataFrame = None,
-    cells: DataFrame = None,
+    grid: DataFrame = None,
     cell: float = DEFAULT_CELL,
-    broadcast_limit: int = MAX_BROADCAST_EDGES,
+    broadcast_limit: int = MAX_BROADCAST_CELLS,
 ) -> DataFrame:
     """Add ``out``: the name of the first zone (lowest ``rank``) whose interior holds (x, y).
 
     Points on a zone edge, in a hole, outside every zone, at NaN or at zero
     coordinates outside the map get ``"NA"``.  Exactly one row comes out per
-    input row.  ``zones`` needs ``rank``, ``name`` and ``geom``.
-
-    Most points fall in a grid cell no zone edge touches and take that
-    cell's label from a broadcast hash join; only points in cells an edge
-    touches run the exact edge test against their latitude band.  Pass
-    ``bands`` (:func:`zone_bands`) and ``cells`` (:func:`zone_cells`) to reuse
-    the index across calls.
+    input row.  ``zones`` needs ``rank``, ``name`` and ``geom``; pass ``grid``
+    (from :func:`zone_grid` with the same ``cell``) to reuse the index.
     """
-    if bands is None:
-        bands = zone_bands(zones, band)
-    if cells is None:
-        cells = zone_cells(zones, cell, band, bands)
-    cx, cy, lab, hit = f"_cx_{out}", f"_cy_{out}", f"_label_{out}", f"_hit_{out}"
-    grid = cells.select(F.col("cx").alias(cx), F.col("cy").alias(cy), F.col("label").alias(lab),
-                        F.lit(True).alias(hit))
-    grid = _sized_broadcast(grid, F.count(F.lit(1)), broadcast_limit)
+    if grid is None:
+        grid = zone_grid(zones, cell)
+    p = f"_z_{out}_"
+    idx = grid.select(*[F.col(c).alias(p + c) for c in ("cx", "cy", "best", "rx", "ry", "inside", "edges")])
+    if broadcast_limit:
+        size = idx.select(F.count(F.lit(1)) + F.coalesce(F.sum(F.size(p + "edges")), F.lit(0))).first()[0]
+        if size <= broadcast_limit:
+            idx = F.broadcast(idx)
     finite = ~F.isnan(F.col(x)) & ~F.isnan(F.col(y))
-    keyed = points.withColumn(cx, F.when(finite, F.floor(F.col(x) / cell))).withColumn(
-        cy, F.when(finite, F.floor(F.col(y) / cell))
-    )
-    labelled = keyed.join(grid, [cx, cy], "left")
-    mixed = F.col(hit).isNotNull() & F.col(lab).isNull()
-    exact = _lookup_edges(labelled, x, y, f"_exact_{out}", bands, band, needed=mixed,
-                          broadcast_limit=broadcast_limit)
-    result = F.when(F.col(lab).isNotNull(), F.col(lab)).otherwise(F.col(f"_exact_{out}"))
-    return exact.withColumn(out, result).drop(cx, cy, lab, hit, f"_exact_{out}")
+    keyed = points.withColumn(p + "cx", F.when(finite, F.floor(F.col(x) / cell))).withColumn(
+        p + "cy", F.when(finite, F.floor(F.col(y) / cell)))
+    joined = keyed.join(idx, [p + "cx", p + "cy"], "left")
+    near = _best_near_reference(F.col(x), F.col(y), F.col(p + "rx"), F.col(p + "ry"), F.col(p + "inside"),
+                                F.col(p + "edges"))
+    rank = F.when(F.col(p + "edges").isNull(), F.col(p + "best")).otherwise(near)
+    ranked = joined.withColumn(p + "rank", rank).drop(*[p + c for c in ("cx", "cy", "best", "rx", "ry", "inside", "edges")])
+    names = F.broadcast(zones.select(F.col("rank").alias(p + "rank"), F.col("name").alias(p + "name")))
+    return ranked.join(names, p + "rank", "left").withColumn(out, F.coalesce(F.col(p + "name"), F.lit(NO_ZONE))).drop(
+        p + "rank", p + "name")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import trips as T
-from lodestar.operators.zones import assign_zone, zone_bands, zone_cells, zone_rows
+from lodestar.operators.zones import assign_zone, zone_grid, zone_rows
 from lodestar.sources.geojson import read_feature_collection
 from lodestar.sources.quarantine import Loaded
 from lodestar.sources.trips import ingest_trips_to, load_trips
@@ -59,24 +59,17 @@ def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.with_hours(trips).groupBy("hours").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def _zoned(trips: DataFrame, zones: DataFrame, x: str, y: str, out: str, index: tuple = None) -> DataFrame:
-    bands, cells = index if index is not None else (None, None)
-    return assign_zone(trips, x, y, zones, out, bands=bands, cells=cells)
-
-
-def zone_index(zones: DataFrame) -> tuple:
-    """Band and cell index of a zone map, to reuse across several lookups."""
-    bands = zone_bands(zones)
-    return bands, zone_cells(zones, bands=bands)
+def _zoned(trips: DataFrame, zones: DataFrame, x: str, y: str, out: str, grid: DataFrame = None) -> DataFrame:
+    return assign_zone(trips, x, y, zones, out, grid=grid)
 
 
 def trip_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed trip with the zone of its pickup and of its drop-off."""
     trips = parsed_trips(spark, data_dir).good
     zones = zone_map(spark, data_dir)
-    index = zone_index(zones)
-    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", index)
-    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", index)
+    grid = zone_grid(zones)
+    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", grid)
+    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", grid)
     return out.select("row_id", "pickup_zone", "dropoff_zone")
 
 
@@ -164,9 +157,9 @@ def zone_to_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pair of pickup zone and drop-off zone."""
     trips = cleaned_trips(spark, data_dir)
     zones = zone_map(spark, data_dir)
-    index = zone_index(zones)
-    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", index)
-    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", index)
+    grid = zone_grid(zones)
+    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", grid)
+    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", grid)
     return out.groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("trips"))
 
 

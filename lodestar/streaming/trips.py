@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators import trips as T
 from lodestar.operators.profile import merge_profiles
-from lodestar.operators.zones import assign_zone, zone_bands, zone_cells
+from lodestar.operators.zones import assign_zone, zone_grid
 from lodestar.sources.trips import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_trip_rows
 from lodestar.streaming.common import landing_stream, overwrite_result, run_until_caught_up
 
@@ -64,9 +64,7 @@ def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFram
     staged = trips.withColumn(
         "stages", F.when(nonzero, F.array(F.lit("duration"), F.lit("coords"))).otherwise(F.array(F.lit("duration")))
     )
-    bands = zone_bands(zones)
-    zoned = assign_zone(staged, "dropoff_x", "dropoff_y", zones, "zone", bands=bands,
-                        cells=zone_cells(zones, bands=bands))
+    zoned = assign_zone(staged, "dropoff_x", "dropoff_y", zones, "zone", grid=zone_grid(zones))
     counts = zoned.select(F.explode("stages").alias("stage"), "zone").groupBy("stage", "zone").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -95,8 +93,7 @@ def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, st
     into.  Contributions are kept per licence and zone as mergeable moments
     (n, mean, m2) and combined into the per-zone result after every batch.
     """
-    bands = zone_bands(zones)
-    cells = zone_cells(zones, bands=bands)
+    grid = zone_grid(zones)
     rows = landing_stream(spark, landing_dir, schema, files_per_batch)
     cleaned = T.clean_trips(parse_trip_rows(rows).where(F.col("_error").isNull()).select(*TRIP_COLUMNS))
 
@@ -106,7 +103,7 @@ def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, st
         touched = batch.select(_licence_key().alias("_k")).distinct()
         affected = store.withColumn("_k", _licence_key()).join(touched, "_k", "left_semi").drop("_k")
         gaps = T.idle_gaps(T.sessionize(affected)).where(F.col("seconds") > 0)
-        zoned = assign_zone(gaps, "dropoff_x", "dropoff_y", zones, "zone", bands=bands, cells=cells)
+        zoned = assign_zone(gaps, "dropoff_x", "dropoff_y", zones, "zone", grid=grid)
         fresh = zoned.groupBy("license", "zone").agg(
             F.count(F.lit(1)).alias("n"),
             F.avg("seconds").alias("mean"),
