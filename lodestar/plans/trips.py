@@ -6,6 +6,8 @@ for the next fare, by the zone where the previous fare was dropped off?
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,17 +61,38 @@ def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.with_hours(trips).groupBy("hours").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def _zoned(trips: DataFrame, zones: DataFrame, x: str, y: str, out: str, grid: DataFrame = None) -> DataFrame:
-    return assign_zone(trips, x, y, zones, out, grid=grid)
+class ZoneIndex(NamedTuple):
+    """A ranked zone map and its grid index, both written once and read back."""
+
+    zones: DataFrame
+    grid: DataFrame
+
+
+def zone_table(spark: SparkSession, data_dir: str, map_id: int = BOROUGH_MAP, out_dir: str = None) -> DataFrame:
+    """Ranked zones of one map, written once so later steps never parse the map document again."""
+    path = f"{out_dir or run_dir(spark, 'zones')}/zones_{map_id}"
+    zone_map(spark, data_dir, map_id).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def zone_index(spark: SparkSession, data_dir: str, map_id: int = BOROUGH_MAP, out_dir: str = None) -> ZoneIndex:
+    """Ranked zones and their grid index, each written once; the grid's file size then proves it small."""
+    run = out_dir or run_dir(spark, "zones")
+    zones = zone_table(spark, data_dir, map_id, run)
+    zone_grid(zones).write.mode("errorifexists").parquet(f"{run}/grid_{map_id}")
+    return ZoneIndex(zones, spark.read.parquet(f"{run}/grid_{map_id}"))
+
+
+def _zoned(trips: DataFrame, index: ZoneIndex, x: str, y: str, out: str) -> DataFrame:
+    return assign_zone(trips, x, y, index.zones, out, grid=index.grid)
 
 
 def trip_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed trip with the zone of its pickup and of its drop-off."""
     trips = parsed_trips(spark, data_dir).good
-    zones = zone_map(spark, data_dir)
-    grid = zone_grid(zones)
-    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", grid)
-    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", grid)
+    index = zone_index(spark, data_dir)
+    out = _zoned(trips, index, "pickup_x", "pickup_y", "pickup_zone")
+    out = _zoned(out, index, "dropoff_x", "dropoff_y", "dropoff_zone")
     return out.select("row_id", "pickup_zone", "dropoff_zone")
 
 
@@ -83,7 +106,7 @@ def dropoff_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(F.lit("duration"), F.lit("coords")),
         ).otherwise(F.array(F.lit("duration"))),
     )
-    zoned = _zoned(staged, zone_map(spark, data_dir), "dropoff_x", "dropoff_y", "zone")
+    zoned = _zoned(staged, zone_index(spark, data_dir), "dropoff_x", "dropoff_y", "zone")
     return (
         zoned.select(F.explode("stages").alias("stage"), "zone")
         .groupBy("stage", "zone")
@@ -107,7 +130,7 @@ def _gaps(trips: DataFrame) -> DataFrame:
 def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive cleaned trips of a licence: drop-off zone of the first and seconds to the next pickup."""
     gaps = _gaps(cleaned_trips(spark, data_dir))
-    return _zoned(gaps, zone_map(spark, data_dir), "dropoff_x", "dropoff_y", "zone").select(
+    return _zoned(gaps, zone_index(spark, data_dir), "dropoff_x", "dropoff_y", "zone").select(
         "row_id", "next_row_id", "zone", "seconds"
     )
 
@@ -123,7 +146,7 @@ def idle_time_by_zone(spark: SparkSession, data_dir: str, out_dir: str = None) -
     run = out_dir or run_dir(spark, "idle_time_by_zone")
     loaded = ingest_trips_to(read_table(spark, data_dir, "trip_rows"), f"{run}/trips")
     positive = _gaps(T.clean_trips(loaded.good)).where(F.col("seconds") > 0)
-    zoned = _zoned(positive, zone_map(spark, data_dir), "dropoff_x", "dropoff_y", "zone")
+    zoned = _zoned(positive, zone_index(spark, data_dir, out_dir=run), "dropoff_x", "dropoff_y", "zone")
     result = T.idle_stats(zoned).select("zone", F.col("gaps").cast("bigint"), "mean_seconds", "stddev_seconds")
     result.write.mode("errorifexists").parquet(f"{run}/idle_time_by_zone")
     return spark.read.parquet(f"{run}/idle_time_by_zone")
@@ -156,16 +179,16 @@ def license_idle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_to_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pair of pickup zone and drop-off zone."""
     trips = cleaned_trips(spark, data_dir)
-    zones = zone_map(spark, data_dir)
-    grid = zone_grid(zones)
-    out = _zoned(trips, zones, "pickup_x", "pickup_y", "pickup_zone", grid)
-    out = _zoned(out, zones, "dropoff_x", "dropoff_y", "dropoff_zone", grid)
+    index = zone_index(spark, data_dir)
+    out = _zoned(trips, index, "pickup_x", "pickup_y", "pickup_zone")
+    out = _zoned(out, index, "dropoff_x", "dropoff_y", "dropoff_zone")
     return out.groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def district_dropoff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per drop-off district of the finer district map."""
-    zoned = _zoned(cleaned_trips(spark, data_dir), zone_map(spark, data_dir, DISTRICT_MAP), "dropoff_x", "dropoff_y", "district")
+    index = zone_index(spark, data_dir, DISTRICT_MAP)
+    zoned = _zoned(cleaned_trips(spark, data_dir), index, "dropoff_x", "dropoff_y", "district")
     return zoned.groupBy("district").agg(F.count(F.lit(1)).alias("trips"))
 
 

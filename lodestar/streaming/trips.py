@@ -51,11 +51,12 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple:
 
 
 def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, result_dir: str,
-                          checkpoint_dir: str, schema, files_per_batch: int = 1) -> StreamingQuery:
+                          checkpoint_dir: str, schema, files_per_batch: int = 1, grid: DataFrame = None) -> StreamingQuery:
     """Keep drop-off counts per cleaning stage and zone current as trip rows arrive.
 
-    The zone index is static and joined to each micro-batch; the counts live
-    in the streaming aggregation state inside ``checkpoint_dir``.
+    The zone index is static and joined to each micro-batch (pass ``grid``,
+    from :func:`lodestar.operators.zones.zone_grid`, to build it only once);
+    the counts live in the streaming aggregation state inside ``checkpoint_dir``.
     """
     rows = landing_stream(spark, landing_dir, schema, files_per_batch)
     good = parse_trip_rows(rows).where(F.col("_error").isNull())
@@ -64,7 +65,7 @@ def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFram
     staged = trips.withColumn(
         "stages", F.when(nonzero, F.array(F.lit("duration"), F.lit("coords"))).otherwise(F.array(F.lit("duration")))
     )
-    zoned = assign_zone(staged, "dropoff_x", "dropoff_y", zones, "zone", grid=zone_grid(zones))
+    zoned = assign_zone(staged, "dropoff_x", "dropoff_y", zones, "zone", grid=grid if grid is not None else zone_grid(zones))
     counts = zoned.select(F.explode("stages").alias("stage"), "zone").groupBy("stage", "zone").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -83,7 +84,7 @@ def _licence_key(c: str = "license") -> F.Column:
 
 
 def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, state_dir: str,
-                     checkpoint_dir: str, schema, files_per_batch: int = 1) -> StreamingQuery:
+                     checkpoint_dir: str, schema, files_per_batch: int = 1, grid: DataFrame = None) -> StreamingQuery:
     """Keep idle time by drop-off zone current while trip rows arrive, late rows included.
 
     Each micro-batch appends its cleaned trips to a trip store (one folder per
@@ -93,7 +94,7 @@ def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, st
     into.  Contributions are kept per licence and zone as mergeable moments
     (n, mean, m2) and combined into the per-zone result after every batch.
     """
-    grid = zone_grid(zones)
+    grid = grid if grid is not None else zone_grid(zones)
     rows = landing_stream(spark, landing_dir, schema, files_per_batch)
     cleaned = T.clean_trips(parse_trip_rows(rows).where(F.col("_error").isNull()).select(*TRIP_COLUMNS))
 
