@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import recommend as R
 from lodestar.operators.profile import column_stats
-from lodestar.sources.plays import ALIAS_COLUMNS, latest_alias, load_aliases, load_item_names, load_plays, parse_alias_lines
-from lodestar.sources.quarantine import Loaded, split_rows
+from lodestar.sources.plays import (
+    ALIAS_COLUMNS,
+    PLAY_COLUMNS,
+    latest_alias,
+    load_aliases,
+    load_item_names,
+    load_plays,
+    parse_alias_lines,
+    parse_play_lines,
+)
+from lodestar.sources.quarantine import Loaded, split_rows, write_split
 from lodestar.workspace import read_table, run_dir
 
 # Relative error of the distinct-listener sketch (HyperLogLog++).
@@ -34,12 +43,10 @@ def aliases(spark: SparkSession, data_dir: str) -> Loaded:
 
 
 def ingest_plays(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
-    """Typed interactions from the play lines, written beside their quarantine."""
+    """Typed interactions from the play lines, parsed in one scan and written beside their quarantine."""
     run = out_dir or run_dir(spark, "ingest_plays")
-    loaded = plays(spark, data_dir)
-    loaded.quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
-    loaded.good.write.mode("errorifexists").parquet(f"{run}/plays")
-    return spark.read.parquet(f"{run}/plays")
+    parsed = parse_play_lines(read_table(spark, data_dir, "play_lines"))
+    return write_split(parsed, "_error", PLAY_COLUMNS, ["line_id"], f"{run}/plays").good
 
 
 def ingest_item_names(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:

@@ -43,28 +43,36 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line", keep: list = ("li
     ignored): two INT ids, nine scores that are ``?`` (missing, NULL) or a
     decimal number, and a label ``true``/``false`` in any letter case.
     """
-    f = F.split(F.col(line_col), ",")
+    # Each step is its own projection, so the split and every field are parsed once per line.
+    split = lines.select(*keep, F.split(F.col(line_col), ",").alias("_f"))
+    f = F.col("_f")
 
     def field(i: int):
         return F.get(f, i)
 
-    ids = [strict_int(field(0)), strict_int(field(1))]
-    scores = [F.when(field(i) == MISSING, F.lit(None).cast("double")).otherwise(strict_decimal(field(i))) for i in range(2, 11)]
-    score_ok = [(field(i) == MISSING) | strict_decimal(field(i)).isNotNull() for i in range(2, 11)]
-    label = F.lower(field(11))
-    all_scores_ok = score_ok[0]
-    for ok in score_ok[1:]:
-        all_scores_ok = all_scores_ok & ok
+    typed = split.select(
+        *keep, "_f",
+        strict_int(field(0)).alias("id_1"),
+        strict_int(field(1)).alias("id_2"),
+        *[strict_decimal(field(i)).alias(f"_v{i}") for i in range(2, 11)],
+        F.lower(field(11)).alias("_label"),
+    )
+    scores = [F.when(field(i) == MISSING, F.lit(None).cast("double")).otherwise(F.col(f"_v{i}")) for i in range(2, 11)]
+    all_scores_ok = None
+    for i in range(2, 11):
+        ok = (field(i) == MISSING) | F.col(f"_v{i}").isNotNull()
+        all_scores_ok = ok if all_scores_ok is None else all_scores_ok & ok
+    label = F.col("_label")
     error = first_error(
         (F.size(f) < 12, "fewer than 12 fields"),
-        (ids[0].isNull() | ids[1].isNull(), "id is not an INT"),
+        (F.col("id_1").isNull() | F.col("id_2").isNull(), "id is not an INT"),
         (~F.coalesce(all_scores_ok, F.lit(False)), "score is neither ? nor a number"),
         (~label.isin("true", "false"), "label is not true or false"),
     )
-    return lines.select(
+    return typed.select(
         *keep,
-        ids[0].alias("id_1"),
-        ids[1].alias("id_2"),
+        "id_1",
+        "id_2",
         *[s.alias(n) for s, n in zip(scores, SCORES)],
         (label == "true").alias("is_match"),
         error.alias("_error"),

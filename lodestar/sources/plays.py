@@ -13,25 +13,30 @@ NAME_COLUMNS = ["line_id", "item_id", "name"]
 ALIAS_COLUMNS = ["alias_id", "canonical_id", "line_id"]
 
 
-def load_plays(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine") -> Loaded:
-    """``user item plays`` lines into INT interactions; item ids stay raw.
+def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed play columns plus ``_error`` (NULL for a good line).
 
     Trailing spaces are removed, then the line must split at single spaces
     into exactly three INTs.
     """
-    f = F.split(F.regexp_replace(F.col(line_col), " +$", ""), " ")
-    user, item, plays = (strict_int(F.get(f, i)) for i in range(3))
-    parsed = lines.select(
-        "line_id",
-        user.alias("user_id"),
-        item.alias("item_id"),
-        plays.alias("plays"),
+    # Each step is its own projection, so the split and every field are computed once per line.
+    fields = lines.select("line_id", F.split(F.regexp_replace(F.col(line_col), " +$", ""), " ").alias("_f"))
+    typed = fields.select(
+        "line_id", "_f", *[strict_int(F.get(F.col("_f"), i)).alias(c) for i, c in enumerate(("user_id", "item_id", "plays"))]
+    )
+    parsed = typed.select(
+        "line_id", "user_id", "item_id", "plays",
         first_error(
-            (F.size(f) != 3, "not three space-separated fields"),
-            (user.isNull() | item.isNull() | plays.isNull(), "field is not an INT"),
+            (F.size("_f") != 3, "not three space-separated fields"),
+            (F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("plays").isNull(), "field is not an INT"),
         ).alias("_error"),
     )
-    return split_rows(parsed, "_error", PLAY_COLUMNS, ["line_id"], on_error)
+    return parsed
+
+
+def load_plays(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine") -> Loaded:
+    """``user item plays`` lines into INT interactions (item ids stay raw) and quarantined lines."""
+    return split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error)
 
 
 def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
@@ -41,13 +46,16 @@ def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
     the second frame with its reason).  An empty name is kept.
     """
     line = F.col(line_col)
-    tab = F.instr(line, "\t")
-    item = strict_int(F.substr(line, F.lit(1), tab - 1))
-    parsed = lines.select(
-        "line_id",
-        item.alias("item_id"),
-        java_trim(F.substr(line, tab + 1, F.length(line))).alias("name"),
-        first_error((tab == 0, "no tab"), (item.isNull(), "id is not an INT")).alias("_error"),
+    located = lines.select("line_id", line.alias("_line"), F.instr(line, "\t").alias("_tab"))
+    tab = F.col("_tab")
+    typed = located.select(
+        "line_id", "_tab",
+        strict_int(F.substr(F.col("_line"), F.lit(1), tab - 1)).alias("item_id"),
+        java_trim(F.substr(F.col("_line"), tab + 1, F.length(F.col("_line")))).alias("name"),
+    )
+    parsed = typed.select(
+        "line_id", "item_id", "name",
+        first_error((tab == 0, "no tab"), (F.col("item_id").isNull(), "id is not an INT")).alias("_error"),
     )
     return split_rows(parsed, "_error", NAME_COLUMNS, ["line_id"], "quarantine")
 
@@ -55,22 +63,24 @@ def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
 def parse_alias_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify alias lines: ``_skip`` (empty line or empty first field), ``_error`` or a good pair."""
     line = F.col(line_col)
-    stripped = F.regexp_replace(line, "\t+$", "")
-    f = F.split(stripped, "\t")
-    alias = strict_int(F.get(f, 0))
-    canonical = strict_int(F.get(f, 1))
-    skip = (line == "") | ((stripped != "") & (F.get(f, 0) == ""))
+    stripped = lines.select("line_id", line.alias("_line"), F.regexp_replace(line, "\t+$", "").alias("_st"))
+    fields = stripped.select("line_id", "_line", "_st", F.split(F.col("_st"), "\t").alias("_f"))
+    f = F.col("_f")
+    typed = fields.select(
+        "line_id", "_line", "_st", "_f",
+        strict_int(F.get(f, 0)).alias("alias_id"),
+        strict_int(F.get(f, 1)).alias("canonical_id"),
+    )
+    skip = (F.col("_line") == "") | ((F.col("_st") != "") & (F.get(f, 0) == ""))
     error = F.when(
         ~skip,
         first_error(
-            (stripped == "", "only tabs"),
+            (F.col("_st") == "", "only tabs"),
             (F.size(f) < 2, "fewer than two fields"),
-            (alias.isNull() | canonical.isNull(), "field is not an INT"),
+            (F.col("alias_id").isNull() | F.col("canonical_id").isNull(), "field is not an INT"),
         ),
     )
-    return lines.select(
-        "line_id", alias.alias("alias_id"), canonical.alias("canonical_id"), skip.alias("_skip"), error.alias("_error")
-    )
+    return typed.select("line_id", "alias_id", "canonical_id", skip.alias("_skip"), error.alias("_error"))
 
 
 def latest_alias(pairs: DataFrame) -> DataFrame:

@@ -29,21 +29,25 @@ def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
     space around it ignored) or ``NaN``.  Only the seven source columns and
     ``id_col`` are read.
     """
-    cols = [F.col(id_col).alias("row_id"), F.col(LICENSE_FIELD).alias("license")]
+    # Parse every field once in its own projection, then derive values and faults from it.
+    sources = [*TIME_FIELDS.values(), *COORD_FIELDS.values()]
+    parsed = rows.select(
+        F.col(id_col).alias("row_id"),
+        F.col(LICENSE_FIELD).alias("license"),
+        *[F.col(src) for src in sources],
+        *[epoch_millis_utc(F.col(src)).alias(f"_v_{out}") for out, src in TIME_FIELDS.items()],
+        *[padded_decimal(F.col(src)).alias(f"_v_{out}") for out, src in COORD_FIELDS.items()],
+    )
+    cols = [F.col("row_id"), F.col("license")]
     bad = []
-    for out, src in TIME_FIELDS.items():
-        raw = F.col(src)
-        val = epoch_millis_utc(raw)
-        cols.append(F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(val).alias(out))
-        bad.append(F.when(raw.isNotNull() & val.isNull(), F.lit(src)))
-    for out, src in COORD_FIELDS.items():
-        raw = F.col(src)
-        val = padded_decimal(raw)
-        cols.append(F.when(raw.isNull(), F.lit(0.0)).otherwise(val).alias(out))
+    for out, src in {**TIME_FIELDS, **COORD_FIELDS}.items():
+        raw, val = F.col(src), F.col(f"_v_{out}")
+        zero = F.lit(0).cast("bigint") if out in TIME_FIELDS else F.lit(0.0)
+        cols.append(F.when(raw.isNull(), zero).otherwise(val).alias(out))
         bad.append(F.when(raw.isNotNull() & val.isNull(), F.lit(src)))
     bad_fields = F.array_sort(F.filter(F.array(*bad), lambda c: c.isNotNull()))
-    parsed = rows.select(*cols, bad_fields.alias("bad_fields"))
-    return parsed.withColumn(
+    typed = parsed.select(*cols, bad_fields.alias("bad_fields"))
+    return typed.withColumn(
         "_error",
         F.when(F.size("bad_fields") > 0, F.concat(F.lit("malformed: "), F.array_join("bad_fields", ", "))),
     )

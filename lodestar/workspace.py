@@ -44,5 +44,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read the Parquet table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the Parquet table ``name`` from ``data_dir``.
+
+    A table stored as fewer splits than the cluster has cores (say one small
+    file with one row group) would be parsed by a handful of tasks; such a
+    table is spread over all cores first.  Large tables already arrive in
+    many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
