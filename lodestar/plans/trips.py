@@ -16,7 +16,7 @@ from lodestar.operators.zones import assign_zone, zone_grid, zone_rows
 from lodestar.sources.geojson import read_feature_collection
 from lodestar.sources.quarantine import Loaded
 from lodestar.sources.trips import ingest_trips_to, load_trips
-from lodestar.workspace import read_table, run_dir
+from lodestar.workspace import read_table, run_dir, shared_dir
 
 BOROUGH_MAP = 1
 DISTRICT_MAP = 2
@@ -68,19 +68,41 @@ class ZoneIndex(NamedTuple):
     grid: DataFrame
 
 
-def zone_table(spark: SparkSession, data_dir: str, map_id: int = BOROUGH_MAP, out_dir: str = None) -> DataFrame:
-    """Ranked zones of one map, written once so later steps never parse the map document again."""
-    path = f"{out_dir or run_dir(spark, 'zones')}/zones_{map_id}"
-    zone_map(spark, data_dir, map_id).write.mode("errorifexists").parquet(path)
+# Zone indexes written in this session, by shared folder, map id and digest of the map document.
+_WRITTEN_INDEXES: dict = {}
+
+
+def _map_digest(spark: SparkSession, data_dir: str, map_id: int) -> str:
+    row = read_table(spark, data_dir, "zone_maps").where(F.col("map_id") == map_id).agg(
+        F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("geojson"))), 256)).first()
+    return row[0]
+
+
+def _written(spark: SparkSession, data_dir: str, map_id: int, out_dir: str, kind: str, build) -> DataFrame:
+    key = (shared_dir(spark), map_id, _map_digest(spark, data_dir, map_id), kind)
+    path = _WRITTEN_INDEXES.get(key) if out_dir is None else None
+    if path is None:
+        path = f"{out_dir or run_dir(spark, 'zones')}/{kind}_{map_id}"
+        build().write.mode("errorifexists").parquet(path)
+        _WRITTEN_INDEXES[key] = path
     return spark.read.parquet(path)
 
 
+def zone_table(spark: SparkSession, data_dir: str, map_id: int = BOROUGH_MAP, out_dir: str = None) -> DataFrame:
+    """Ranked zones of one map, written once so later steps never parse the map document again.
+
+    A zone map is small and fixed, so within a session its tables are built
+    once per map document (recognised by a digest of its text) and reused by
+    later jobs; pass ``out_dir`` to build fresh ones there.
+    """
+    return _written(spark, data_dir, map_id, out_dir, "zones", lambda: zone_map(spark, data_dir, map_id))
+
+
 def zone_index(spark: SparkSession, data_dir: str, map_id: int = BOROUGH_MAP, out_dir: str = None) -> ZoneIndex:
     """Ranked zones and their grid index, each written once; the grid's file size then proves it small."""
-    run = out_dir or run_dir(spark, "zones")
-    zones = zone_table(spark, data_dir, map_id, run)
-    zone_grid(zones).write.mode("errorifexists").parquet(f"{run}/grid_{map_id}")
-    return ZoneIndex(zones, spark.read.parquet(f"{run}/grid_{map_id}"))
+    zones = zone_table(spark, data_dir, map_id, out_dir)
+    grid = _written(spark, data_dir, map_id, out_dir, "grid", lambda: zone_grid(zones))
+    return ZoneIndex(zones, grid)
 
 
 def _zoned(trips: DataFrame, index: ZoneIndex, x: str, y: str, out: str) -> DataFrame:
@@ -146,7 +168,7 @@ def idle_time_by_zone(spark: SparkSession, data_dir: str, out_dir: str = None) -
     run = out_dir or run_dir(spark, "idle_time_by_zone")
     loaded = ingest_trips_to(read_table(spark, data_dir, "trip_rows"), f"{run}/trips")
     positive = _gaps(T.clean_trips(loaded.good)).where(F.col("seconds") > 0)
-    zoned = _zoned(positive, zone_index(spark, data_dir, out_dir=run), "dropoff_x", "dropoff_y", "zone")
+    zoned = _zoned(positive, zone_index(spark, data_dir), "dropoff_x", "dropoff_y", "zone")
     result = T.idle_stats(zoned).select("zone", F.col("gaps").cast("bigint"), "mean_seconds", "stddev_seconds")
     result.write.mode("errorifexists").parquet(f"{run}/idle_time_by_zone")
     return spark.read.parquet(f"{run}/idle_time_by_zone")
