@@ -29,6 +29,9 @@ SCORES = [f"s{k}" for k in range(len(FEATURES))]
 HEADER_MARKER = "id_1"
 MISSING = "?"
 PAIR_COLUMNS = ["line_id", "id_1", "id_2", *SCORES, "is_match"]
+_SCORE_TEXT = r"(\?|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)"
+# A good pair line: two signed integers, nine scores (? or a number), a true/false label, then anything after a comma.
+PAIR_LINE = r"^[+-]?[0-9]+,[+-]?[0-9]+(," + _SCORE_TEXT + r"){9},(?i:true|false)(,(?s:.*))?\z"
 
 
 def drop_header_lines(lines: DataFrame, line_col: str = "line", marker: str = HEADER_MARKER) -> DataFrame:
@@ -43,15 +46,19 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line", keep: list = ("li
     ignored): two INT ids, nine scores that are ``?`` (missing, NULL) or a
     decimal number, and a label ``true``/``false`` in any letter case.
     """
+    # The whole-line shape, equivalent to the field checks and cheap to filter on.
+    raw = F.split(F.col(line_col), ",")
+    ok = F.col(line_col).rlike(PAIR_LINE) & F.get(raw, 0).try_cast("int").isNotNull() \
+        & F.get(raw, 1).try_cast("int").isNotNull()
     # Each step is its own projection, so the split and every field are parsed once per line.
-    split = lines.select(*keep, F.split(F.col(line_col), ",").alias("_f"))
+    split = lines.select(*keep, F.split(F.col(line_col), ",").alias("_f"), ok.alias("_ok"))
     f = F.col("_f")
 
     def field(i: int):
         return F.get(f, i)
 
     typed = split.select(
-        *keep, "_f",
+        *keep, "_f", "_ok",
         strict_int(field(0)).alias("id_1"),
         strict_int(field(1)).alias("id_2"),
         *[strict_decimal(field(i)).alias(f"_v{i}") for i in range(2, 11)],
@@ -76,6 +83,7 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line", keep: list = ("li
         *[s.alias(n) for s, n in zip(scores, SCORES)],
         (label == "true").alias("is_match"),
         error.alias("_error"),
+        "_ok",
     )
 
 
@@ -83,4 +91,4 @@ def load_pairs(lines: DataFrame, line_col: str = "line", on_error: str = "quaran
     """Drop header lines, parse the rest; good pairs and quarantined lines (line_id, reason)."""
     parsed = parse_pair_lines(drop_header_lines(lines, line_col), line_col, list(keep))
     good_cols = [*keep, "id_1", "id_2", *SCORES, "is_match"]
-    return split_rows(parsed, "_error", good_cols, ["line_id"], on_error)
+    return split_rows(parsed, "_error", good_cols, ["line_id"], on_error, ok="_ok")

@@ -10,33 +10,40 @@ from lodestar.sources.quarantine import Loaded, first_error, split_rows
 
 PLAY_COLUMNS = ["line_id", "user_id", "item_id", "plays"]
 NAME_COLUMNS = ["line_id", "item_id", "name"]
+# A play line: three signed integers separated by single spaces, optionally followed by spaces.
+PLAY_LINE = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+ *\z"
 ALIAS_COLUMNS = ["alias_id", "canonical_id", "line_id"]
 
 
 def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed play columns plus ``_error`` (NULL for a good line).
+    """Typed play columns plus ``_error`` (NULL for a good line) and ``_ok`` (true for a good line).
 
     Trailing spaces are removed, then the line must split at single spaces
-    into exactly three INTs.
+    into exactly three INTs.  ``_ok`` states the same rule as one pattern over
+    the whole line plus three range checks, which is cheap to filter on.
     """
+    line = F.col(line_col)
+    parts = F.split(line, " ")
+    ok = line.rlike(PLAY_LINE) & F.get(parts, 0).try_cast("int").isNotNull() \
+        & F.get(parts, 1).try_cast("int").isNotNull() & F.get(parts, 2).try_cast("int").isNotNull()
     # Each step is its own projection, so the split and every field are computed once per line.
-    fields = lines.select("line_id", F.split(F.regexp_replace(F.col(line_col), " +$", ""), " ").alias("_f"))
+    fields = lines.select("line_id", F.split(F.regexp_replace(line, " +$", ""), " ").alias("_f"), ok.alias("_ok"))
     typed = fields.select(
-        "line_id", "_f", *[strict_int(F.get(F.col("_f"), i)).alias(c) for i, c in enumerate(("user_id", "item_id", "plays"))]
+        "line_id", "_f", "_ok",
+        *[strict_int(F.get(F.col("_f"), i)).alias(c) for i, c in enumerate(("user_id", "item_id", "plays"))]
     )
-    parsed = typed.select(
-        "line_id", "user_id", "item_id", "plays",
+    return typed.select(
+        "line_id", "user_id", "item_id", "plays", "_ok",
         first_error(
             (F.size("_f") != 3, "not three space-separated fields"),
             (F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("plays").isNull(), "field is not an INT"),
         ).alias("_error"),
     )
-    return parsed
 
 
 def load_plays(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine") -> Loaded:
     """``user item plays`` lines into INT interactions (item ids stay raw) and quarantined lines."""
-    return split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error)
+    return split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error, ok="_ok")
 
 
 def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:

@@ -17,21 +17,27 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
 
-def split_rows(parsed: DataFrame, error: str, good_cols: list, bad_cols: list, on_error: str) -> Loaded:
+def split_rows(parsed: DataFrame, error: str, good_cols: list, bad_cols: list, on_error: str,
+               ok: str = None) -> Loaded:
     """Route rows with a NULL ``error`` column to ``good`` and the rest to ``quarantine``.
 
-    With ``on_error="fail"`` a rejected row stops the job with its reason.
+    ``ok``, when given, names a boolean column that is true exactly when
+    ``error`` is NULL but is cheaper to test (one pattern over the whole row);
+    filters use it, since Spark moves filters down to the scan and there
+    re-evaluates the full per-field parse for every test.  With
+    ``on_error="fail"`` a rejected row stops the job with its reason.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
     err = F.col(error)
+    is_good = F.col(ok) if ok else err.isNull()
     if on_error == "fail":
-        guard = F.when(err.isNotNull(), F.raise_error(F.concat(F.lit("malformed row: "), err)))
+        guard = F.when(~is_good, F.raise_error(F.concat(F.lit("malformed row: "), err)))
         checked = parsed.withColumn("_guard", guard)
         good = checked.where(F.col("_guard").isNull()).select(*good_cols)
     else:
-        good = parsed.where(err.isNull()).select(*good_cols)
-    bad = parsed.where(err.isNotNull()).select(*bad_cols, err.alias("reason"))
+        good = parsed.where(is_good).select(*good_cols)
+    bad = parsed.where(~is_good).select(*bad_cols, err.alias("reason"))
     return Loaded(good, bad)
 
 

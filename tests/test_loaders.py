@@ -78,8 +78,8 @@ def test_aliases(spark):
 
 def test_plays_and_one_hop(spark):
     plays = load_plays(_lines(spark, ["1 9 1", "1 8 2", "1 7 3", "1 2", "1 2 3 4", "1 2 3 ", " 1 2 3", "1 2 abc",
-                                      "1 2 3000000000"]))
-    assert sorted(r.line_id for r in plays.quarantine.collect()) == [3, 4, 6, 7, 8]
+                                      "1 2 3000000000", "1 2 3\n", "1  2 3"]))
+    assert sorted(r.line_id for r in plays.quarantine.collect()) == [3, 4, 6, 7, 8, 9, 10]
     aliases = load_aliases(_lines(spark, ["9\t8", "8\t7"])).good
     got = sorted((r.line_id, r.item_id, r.raw_item_id) for r in resolve_aliases(plays.good, aliases).collect())
     assert got == [(0, 8, 9), (1, 7, 8), (2, 7, 7), (5, 2, 2)]
