@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     many splits and are read as they are.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext read the table as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
