@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import linkage as L
 from lodestar.operators.profile import column_stats, finish_profile, merge_profiles, profile
 from lodestar.sources.linkage import FEATURES, PAIR_COLUMNS, SCORES, drop_header_lines, load_pairs, parse_pair_lines
-from lodestar.sources.quarantine import Loaded, split_rows, write_split
+from lodestar.sources.quarantine import Loaded, write_split
 from lodestar.workspace import read_table, run_dir
 
 PREVIEW_LINES = 10

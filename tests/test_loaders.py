@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
 from lodestar.operators import linkage as L
 from lodestar.operators import trips as T
 from lodestar.operators.profile import column_stats, profile

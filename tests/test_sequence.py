@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from lodestar.operators.sequence import sequence_rows
 
