@@ -145,3 +145,15 @@ def test_feature_ids_and_required_members(spark):
     got = {r.feature_id: r.id_json for r in loaded.good.collect()}
     assert got == {0: "7", 1: '"7"', 2: None}
     assert sorted(r.feature_id for r in loaded.quarantine.collect()) == [3, 4, 5, 6]
+
+
+def test_fail_mode_stops_on_a_bad_line(spark):
+    lines = _lines(spark, ["1 2 3", "1 2 x"])
+    assert load_plays(lines, on_error="quarantine").good.count() == 1
+    try:
+        load_plays(lines, on_error="fail").good.collect()
+    except Exception as exc:
+        assert "malformed row" in str(exc)
+    else:
+        raise AssertionError("a malformed line must stop the job in fail mode")
+    assert load_plays(_lines(spark, ["1 2 3"]), on_error="fail").good.count() == 1
