@@ -44,17 +44,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read the Parquet table ``name`` from ``data_dir``.
-
-    A table stored as fewer splits than the cluster has cores (say one small
-    file with one row group) would be parsed by a handful of tasks; such a
-    table is spread over all cores first.  Large tables already arrive in
-    many splits and are read as they are.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext read the table as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Read the Parquet table ``name`` from ``data_dir``, in the splits that Spark gives it."""
+    return spark.read.parquet(table_path(data_dir, name))
