@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_bpe, credentials, near_texts, perplexity
+from lodestar.llm import byte_bpe, credentials, mixing, near_texts, perplexity
 from lodestar.workspace import read_table, run_dir
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that a model of trusted text finds plausible for their language."""
-    return perplexity.judge(docs, read_table(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("row"))
+    return perplexity.judge(rows, read_table(spark, sf_dir, "labels")).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,6 +35,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat, keep or leave out documents so that every source has its share of the corpus, in random order."""
+    return mixing.mixed(docs)
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
@@ -44,6 +50,7 @@ STAGES = [
     ("quality classifier", drop_poor_text),
     ("near-duplicate texts", drop_near_copies),
     ("secrets", mask_secrets),
+    ("source mix", mix_sources),
     ("tokens", encode),
 ]
 
