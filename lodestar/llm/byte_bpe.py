@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ SPLIT_PATTERN = (
 # Words with their leading blank, and white space: every border here is also a border of the split pattern.
 WORD_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 # Words whose ids a task remembers; beyond it the memory is emptied, not the work skipped.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def byte_characters() -> list[str]:
@@ -90,27 +91,29 @@ class ByteEncoder:
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = regex.compile(WORD_PATTERN).findall
-        self.letters = byte_characters()
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, word: str) -> list[int]:
-        mapped = ["".join(map(self.letters.__getitem__, part.encode())) for part in self.split(word)]
-        return [i for ids in self.pieces.encode(mapped) for i in ids]
-
-    def encode(self, text: str) -> list[list[int]]:
-        """Ids of each word of the text, in order."""
-        known, out = self.known, []
-        for word in self.words(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode(word)
-                if len(word) <= 64:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return out
+        self.words = re.compile(WORD_PATTERN).findall
+        self.letters = dict(enumerate(byte_characters()))
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that are not known yet, all in one call."""
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known.clear()
+        cut = [self.split(word) for word in words]
+        parts = [part.encode().decode("latin-1").translate(self.letters) for parts in cut for part in parts]
+        ids = iter(self.pieces.encode(parts, num_threads=1))
+        for word, parts in zip(words, cut, strict=True):
+            self.known[word] = np.fromiter(chain.from_iterable(islice(ids, len(parts))), np.int32).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        words = self.words(text)
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+            if not self.known.keys() >= set(words):  # the memory was emptied
+                self._learn(set(words).difference(self.known))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
 def encode_column(text: Column, tokens: list[bytes]) -> Column:
@@ -121,7 +124,7 @@ def encode_column(text: Column, tokens: list[bytes]) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ByteEncoder(model)
         for texts in batches:
-            ids = [np.fromiter(chain.from_iterable(encoder.encode(x.as_py() or "")), np.int32) for x in texts]
+            ids = [encoder.encode(x.as_py() or "") for x in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, np.int32)]))
 
