@@ -33,7 +33,7 @@ from lodestar.workspace import read_table
 SAMPLE_ROWS = 20_000
 BINS = 1 << 20
 PREFIXES = (3, 4, 5, 6, 7)
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 EDGE = ".,;:!?|\"'()[]{}<>"
 
 # Letters that each sign may stand for.
@@ -111,7 +111,7 @@ class Restorer:
         """The distinct lower-case words of a text, spaced-out ones joined."""
         text = text.lower()
         words = text.split()
-        if sum(len(w) == 1 for w in words) >= 3:
+        if list(map(len, words)).count(1) >= 3:
             words = SPACED.sub(lambda m: m[0][::2], text).split()
         return set(words)
 
@@ -144,13 +144,15 @@ class ToxicityModel:
 
     def __post_init__(self):
         self.known: dict[str, float] = {}
+        self.levels: list[float] = []
 
     def weigh(self, word: str) -> float:
         value = self.known.get(word)
         if value is None:
             if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
-            value = self.known[word] = float(self.evidence[spellings(self.restorer.plain(word))].max())
+            self.levels = self.levels or self.evidence.tolist()
+            value = self.known[word] = max(map(self.levels.__getitem__, spellings(self.restorer.plain(word))))
         return value
 
     def statistics(self, text: str) -> np.ndarray:
