@@ -22,7 +22,7 @@ PADDED_DECIMAL_TEXT = (
 # A timestamp written exactly as yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Characters removed by a Java-style trim: everything up to U+0020.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def strict_int(text: Column) -> Column:

@@ -29,7 +29,8 @@ NO_ZONE = "NA"
 DEFAULT_CELL = 1.0 / 512
 # Largest zone index (cells plus edge entries) shipped whole to every task.
 MAX_BROADCAST_CELLS = 4_000_000
-# Reference points tried in a cell an edge touches, as fractions of the cell side.
+# Reference points tried first in a cell an edge touches, as fractions of the cell side.  Further ones lie on an arc: a line
+# meets it twice at most, so of ``2 n + 1`` points at least one is on none of the cell's ``n`` edges.
 REFERENCE_OFFSETS = [(0.5, 0.5), (0.25, 0.25), (0.75, 0.25), (0.25, 0.75), (0.75, 0.75)]
 
 
@@ -131,10 +132,13 @@ def zone_grid(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
         F.collect_list(F.struct("rank", "x1", "y1", "x2", "y2")).alias("edges"))
     cells = covered.join(touched, ["cx", "cy"], "left")
 
-    offsets = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(ox).alias("ox"), F.lit(oy).alias("oy"))
-                        for i, (ox, oy) in enumerate(REFERENCE_OFFSETS)])
-    tries = cells.select("cx", "cy", "edges", F.explode(offsets).alias("o")).where(
-        F.col("edges").isNotNull() | (F.col("o.k") == 0))
+    fixed = [F.struct(F.lit(i).alias("k"), F.lit(ox).alias("ox"), F.lit(oy).alias("oy")) for i, (ox, oy) in enumerate(REFERENCE_OFFSETS)]
+    on_arc = 2 * F.size("edges") + 1
+    arc = F.transform(F.sequence(F.lit(1), on_arc), lambda i: F.struct(
+        (i + len(REFERENCE_OFFSETS)).alias("k"), (0.2 + 0.6 * F.cos(1.5 * i / on_arc)).alias("ox"),
+        (0.2 + 0.6 * F.sin(1.5 * i / on_arc)).alias("oy")))
+    offsets = F.when(F.col("edges").isNull(), F.array(fixed[0])).otherwise(F.concat(F.array(*fixed), arc))
+    tries = cells.select("cx", "cy", "edges", F.explode(offsets).alias("o"))
     px = (F.col("cx") + F.col("o.ox")) * cell
     py = (F.col("cy") + F.col("o.oy")) * cell
     tries = tries.select("cx", "cy", F.col("o.k").alias("k"), px.alias("px"), py.alias("py"),
@@ -148,7 +152,8 @@ def zone_grid(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     return out.select(
         "cx", "cy",
         F.when(F.col("edges").isNull(), F.array_min("inside")).alias("best"),
-        F.when(F.col("edges").isNotNull(), F.col("rx")).alias("rx"),
+        F.when(F.col("edges").isNotNull(), F.coalesce("rx", F.raise_error(F.lit("zone grid: no free reference point")).cast("double")))
+        .alias("rx"),
         F.when(F.col("edges").isNotNull(), F.col("ry")).alias("ry"),
         F.when(F.col("edges").isNotNull(), F.col("inside")).alias("inside"),
         "edges",

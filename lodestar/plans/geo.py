@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.geometry import geom_area, geom_to_geojson
 from lodestar.sources.geojson import parse_features, parse_geometry_collections
 from lodestar.sources.geojson_write import feature_collections, feature_documents, geometry_collections
-from lodestar.sources.quarantine import Loaded
+from lodestar.sources.quarantine import Loaded, write_rejected
 from lodestar.workspace import read_table, run_dir
 
 COLLECTION_LAYER = "bundles"
@@ -43,14 +43,16 @@ def ingest_geo_features(spark: SparkSession, data_dir: str, out_dir: str = None)
 
 
 def read_geometry_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per member geometry of every GeometryCollection document, in order."""
-    return collections(spark, data_dir).good.select("feature_id", F.col("pos").cast("int"), "geom_type", "geometry")
+    """One row per member geometry of every GeometryCollection document, in order; invalid documents are written aside."""
+    loaded = collections(spark, data_dir)
+    write_rejected(loaded, f"{run_dir(spark, 'read_geometry_collections')}/quarantine")
+    return loaded.good.select("feature_id", F.col("pos").cast("int"), "geom_type", "geometry")
 
 
 def feature_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed property columns: required text ``name``, optional integer ``capacity``, optional text array ``tags``.
 
-    Rows lacking a text ``name`` are quarantined (left out).
+    Rows lacking a text ``name`` are written aside with the reason.
     """
     props = F.col("properties")
 
@@ -66,6 +68,8 @@ def feature_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_variant_get(prop("tags"), "$", "array<string>").alias("tags"),
         name_ok.alias("_ok"),
     )
+    rows.where("not _ok").select("feature_id", F.lit("no text property name").alias("reason")).write.parquet(
+        f"{run_dir(spark, 'feature_property_table')}/quarantine")
     return rows.where("_ok").drop("_ok")
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import linkage as L
+from lodestar.operators.components import connected_components
 from lodestar.operators.profile import column_stats, finish_profile, merge_profiles, profile
 from lodestar.sources.linkage import FEATURES, PAIR_COLUMNS, SCORES, drop_header_lines, load_pairs, parse_pair_lines
-from lodestar.sources.quarantine import Loaded, write_split
+from lodestar.sources.quarantine import Loaded, write_rejected, write_split
 from lodestar.workspace import read_table, run_dir
 
 PREVIEW_LINES = 10
@@ -104,7 +105,26 @@ def preview_lines(spark: SparkSession, data_dir: str, n: int = PREVIEW_LINES) ->
 def preview_label_counts(spark: SparkSession, data_dir: str, n: int = PREVIEW_LINES) -> DataFrame:
     """Label counts among the first ``n`` lines; headers are removed after the limit."""
     first = _lines(spark, data_dir).orderBy("line_id").limit(n)
-    return L.label_counts(load_pairs(first).good)
+    loaded = load_pairs(first)
+    write_rejected(loaded, f"{run_dir(spark, 'preview_label_counts')}/quarantine")
+    return L.label_counts(loaded.good)
+
+
+def pair_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per label and whole agreement score from 0 to 5: the distribution behind the threshold counts."""
+    score = F.greatest(F.lit(0), F.least(F.lit(5), F.floor("score"))).cast("int")
+    return scored_pairs(spark, data_dir).groupBy("is_match", score.alias("bin")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def linked_record_groups(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Every record with its entity: the records joined by pairs that reach ``threshold``, directly or through others."""
+    pairs = L.score_pairs(parsed_pairs(spark, data_dir).good).select("id_1", "id_2", "score")
+    groups = connected_components(pairs.where(F.col("score") >= threshold), "id_1", "id_2")
+    records = pairs.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).distinct()
+    grouped = records.join(groups, F.col("record_id") == F.col("node"), "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("group_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_id").select(
+        "record_id", "group_id", "group_size")
 
 
 # DuckDB SQL stating what the linkage queries return, over the table linkage_lines.

@@ -16,8 +16,8 @@ def _counted(source: str, read: DataFrame, rejected: DataFrame) -> DataFrame:
     )
     return tagged.agg(
         F.lit(source).alias("source"),
-        F.sum("r").cast("bigint").alias("rows"),
-        F.sum("b").cast("bigint").alias("rejected"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rejected"),
     )
 
 

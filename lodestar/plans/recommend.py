@@ -23,11 +23,11 @@ from lodestar.sources.plays import (
     parse_alias_lines,
     parse_play_lines,
 )
-from lodestar.sources.quarantine import Loaded, split_rows, write_split
+from lodestar.sources.quarantine import Loaded, split_rows, write_split, write_rejected
 from lodestar.workspace import read_table, run_dir
 
 # Relative error of the distinct-listener sketch (HyperLogLog++).
-LISTENER_SKETCH_RSD = 0.02
+LISTENER_SKETCH_BITS = 12
 
 
 def plays(spark: SparkSession, data_dir: str) -> Loaded:
@@ -71,8 +71,11 @@ def canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_plays(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
-    """Write and return the canonical interactions: line_id, user_id, item_id, raw_item_id, plays."""
-    path = f"{out_dir or run_dir(spark, 'canonical_plays')}/canonical_plays"
+    """Write and return the canonical interactions, beside the rejected play and alias lines."""
+    run = out_dir or run_dir(spark, "canonical_plays")
+    path = f"{run}/canonical_plays"
+    write_rejected(plays(spark, data_dir), f"{run}/rejected_plays")
+    write_rejected(aliases(spark, data_dir), f"{run}/rejected_aliases")
     canonical(spark, data_dir).select("line_id", "user_id", "item_id", "raw_item_id", "plays").write.mode(
         "errorifexists"
     ).parquet(path)
@@ -96,7 +99,9 @@ def implicit_recommendations(spark: SparkSession, data_dir: str, out_dir: str =
     """Whole recommender job: five named top items for every user, written as a table."""
     run = out_dir or run_dir(spark, "implicit_recommendations")
     model = _fit(spark, data_dir, run)
-    names = R.first_names(item_names(spark, data_dir).good)
+    loaded = item_names(spark, data_dir)
+    write_rejected(loaded, f"{run}/rejected_item_names")
+    names = R.first_names(loaded.good)
     recs = R.top_items(model).join(names, "item_id", "left").select("user_id", "rank", "item_id", "score", "name")
     recs.write.mode("errorifexists").parquet(f"{run}/recommendations")
     return spark.read.parquet(f"{run}/recommendations")
@@ -138,7 +143,7 @@ def user_recommendation_report(spark: SparkSession, data_dir: str, user: int = N
 
 def item_names_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """First listed name of every item appearing in the canonical plays."""
-    requested = canonical(spark, data_dir).select("item_id")
+    requested = canonical(spark, data_dir).select("item_id").distinct()
     names = item_names(spark, data_dir).good.join(requested, "item_id", "left_semi")
     return R.first_names(names)
 
@@ -167,10 +172,10 @@ def item_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(names, "item_id", "left")
 
 
-def approx_item_listeners(spark: SparkSession, data_dir: str, rsd: float = LISTENER_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct listeners per canonical item from a mergeable HyperLogLog++ sketch."""
+def approx_item_listeners(spark: SparkSession, data_dir: str, bits: int = LISTENER_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct listeners per canonical item from a mergeable HyperLogLog sketch, exact for small counts."""
     return canonical(spark, data_dir).groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("bigint").alias("listeners_estimate")
     )
 
 

@@ -70,7 +70,7 @@ def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
 def parse_alias_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify alias lines: ``_skip`` (empty line or empty first field), ``_error`` or a good pair."""
     line = F.col(line_col)
-    stripped = lines.select("line_id", line.alias("_line"), F.regexp_replace(line, "\t+$", "").alias("_st"))
+    stripped = lines.select("line_id", line.alias("_line"), F.regexp_replace(line, r"\t+\z", "").alias("_st"))
     fields = stripped.select("line_id", "_line", "_st", F.split(F.col("_st"), "\t").alias("_f"))
     f = F.col("_f")
     typed = fields.select(

@@ -41,6 +41,11 @@ def split_rows(parsed: DataFrame, error: str, good_cols: list, bad_cols: list, o
     return Loaded(good, bad)
 
 
+def write_rejected(loaded: Loaded, path: str) -> None:
+    """Write the rejected rows of a load, so that they can be inspected and repaired."""
+    loaded.quarantine.write.mode("errorifexists").parquet(path)
+
+
 def first_error(*checks: tuple) -> Column:
     """The message of the first failing ``(failed, message)`` check, else NULL."""
     expr = None

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = None) -> DataFrame:
+    """New Parquet files of ``landing_dir`` as a stream, oldest first; all that wait, or ``files_per_batch``, per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

@@ -66,3 +66,21 @@ def test_points_match_even_odd_rule(spark, zones):
     bad = [(i, allpts[i], got[i], brute[i]) for i in range(len(allpts)) if got[i] != brute[i]]
     assert not bad, bad[:10]
     assert [got[i] for i in range(4)] == ["West", "NA", "NA", "Isles"]
+
+
+def test_edges_through_all_fixed_reference_points(spark):
+    """Two zones whose edges run along both diagonals of one grid cell: each quarter of it has its own answer."""
+    half, span = 1.0 / 1024, 1.0 / 16
+    x, y = -74.0 + half, 40.5 + half
+    corner = lambda a, b: [x + a * span, y + b * span]
+    below = [corner(-1, -1), corner(1, 1), corner(1, -1), corner(-1, -1)]
+    above = [corner(-1, 1), corner(1, -1), corner(1, 1), corner(-1, 1)]
+    text = json.dumps({"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"code": k, "name": name}, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+        for k, (name, ring) in enumerate((("Below", below), ("Above", above)))]})
+    docs = spark.createDataFrame([(1, text)], "map_id bigint, geojson string")
+    crossed = zone_rows(read_feature_collection(docs, "geojson", ["map_id"]), ["map_id"], "code", "name")
+    near = half / 2
+    points = [(1, x + near, y), (2, x, y - near), (3, x, y + near), (4, x - near, y), (5, x, y)]
+    found = assign_zone(spark.createDataFrame(points, "id long, x double, y double"), "x", "y", crossed, "zone").collect()
+    assert {r.id: r.zone for r in found} == {1: "Below", 2: "Below", 3: "Above", 4: "NA", 5: "NA"}
