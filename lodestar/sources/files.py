@@ -19,9 +19,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` is the 0-based position of the line over all files taken in
     path order, and ``line_no`` its 1-based number inside its file.  Rows are
-    numbered inside each file split; a small table with one row per split
-    (its size, in file and offset order) turns those into positions, so no
-    line passes through the driver or a single task.
+    numbered inside each task, which may hold several splits; a small table
+    with one row per split (its size and first number, in file and offset
+    order) turns those into positions, so no line passes through the driver or
+    a single task.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -30,18 +31,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_start"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("_row"),
     )
-    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before_all = Window.orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
     before_file = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_start",
-        F.coalesce(F.sum("_n").over(before_all), F.lit(0)).alias("_global"),
-        F.coalesce(F.sum("_n").over(before_file), F.lit(0)).alias("_in_file"),
+        (F.coalesce(F.sum("_n").over(before_all), F.lit(0)) - F.col("_first")).alias("_global"),
+        (F.coalesce(F.sum("_n").over(before_file), F.lit(0)) - F.col("_first")).alias("_in_file"),
     )
-    return raw.join(F.broadcast(offsets), ["_path", "_start"]).select(
+    return raw.join(offsets, ["_path", "_start"]).select(
         (F.col("_global") + F.col("_row")).cast("bigint").alias("line_id"),
         "file_name",
-        (F.col("_in_file") + F.col("_row") + 1).cast("int").alias("line_no"),
+        (F.col("_in_file") + F.col("_row") + 1).cast("bigint").alias("line_no"),
         "line",
     )
 

@@ -46,3 +46,12 @@ def test_csv_by_header(spark):
     df = read_csv_with_header(spark, folder)
     assert df.columns == ["medallion", "hack_license", "pickup_datetime"]
     assert [tuple(r) for r in df.collect()] == [("M1", "L1", "2024-03-01 00:00:00"), ("M2", None, None)]
+
+
+def test_read_lines_many_small_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k in range(12):
+        with open(os.path.join(folder, f"part_{k:02d}.txt"), "w") as fh:
+            fh.write("".join(f"{k} {i}\n" for i in range(5)))
+    rows = sorted(read_lines(spark, folder).collect(), key=lambda r: r.line_id)
+    assert [(r.line_id, r.line_no, r.line) for r in rows] == [(5 * k + i, i + 1, f"{k} {i}") for k in range(12) for i in range(5)]
