@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.parse import trunc_div
@@ -81,6 +81,35 @@ def idle_stats(gaps: DataFrame, group: str = "zone") -> DataFrame:
     )
 
 
+def utilization(trips: DataFrame, width: int = SESSION_CHUNK_MS) -> DataFrame:
+    """Per licence: trips, time with a trip running, time from first pickup to last drop-off, their ratio, most trips at once.
+
+    Trips end after they start and run up to, not including, their drop-off.
+    They are cut at multiples of ``width``, so the running count is taken over
+    one stretch of time of a licence, never over all its trips; changes at the
+    same instant are summed before the shuffle.
+    """
+    start, end = F.col("pickup_ms"), F.col("dropoff_ms")
+    cut = trips.where(end > start).select(
+        "license", start.alias("start"), end.alias("end"),
+        F.explode(F.sequence(F.floor(start / width), F.floor((end - 1) / width))).alias("chunk"))
+    begins = F.greatest("start", F.col("chunk") * width)
+    stops = F.least("end", (F.col("chunk") + 1) * width)
+    changes = cut.select("license", "chunk", F.inline(F.array(
+        F.struct(begins.alias("at"), F.lit(1).alias("change"), (begins == F.col("start")).cast("int").alias("trips")),
+        F.struct(stops.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("trips")))))
+    instants = changes.groupBy("license", "chunk", "at").agg(F.sum("change").alias("change"), F.sum("trips").alias("trips"))
+    in_order = Window.partitionBy("license", "chunk").orderBy("at")
+    running = instants.select(
+        "license", "at", "trips", F.sum("change").over(in_order).alias("running"), F.lead("at").over(in_order).alias("until"))
+    totals = running.groupBy("license").agg(
+        F.sum("trips").alias("trips"),
+        F.sum(F.when(F.col("running") > 0, F.col("until") - F.col("at"))).alias("busy_ms"),
+        (F.max("at") - F.min("at")).alias("span_ms"),
+        F.max("running").alias("max_running"))
+    return totals.select("license", "trips", "busy_ms", "span_ms", (F.col("busy_ms") / F.col("span_ms")).alias("utilization"), "max_running")
+
+
 def register_hours_function(spark: SparkSession, name: str = "hours") -> None:
     """Make ``hours(pickup_ms, dropoff_ms)`` callable by name from SQL (a SQL function, no Python)."""
     spark.sql(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import linkage as L
 from lodestar.operators.components import connected_components
 from lodestar.operators.profile import column_stats, finish_profile, merge_profiles, profile
+from lodestar.sources.files import read_lines
 from lodestar.sources.linkage import FEATURES, PAIR_COLUMNS, SCORES, drop_header_lines, load_pairs, parse_pair_lines
 from lodestar.sources.quarantine import Loaded, write_rejected, write_split
 from lodestar.workspace import read_table, run_dir
@@ -39,6 +40,14 @@ def ingest_linkage_pairs(spark: SparkSession, data_dir: str, out_dir: str = None
     return ingest_pairs_to(_lines(spark, data_dir), f"{out_dir or run_dir(spark, 'ingest_linkage_pairs')}/pairs").good
 
 
+def pairs_from_files(spark: SparkSession, folder: str, out_dir: str, name_column: str = None) -> DataFrame:
+    """Number the lines of the pair files in ``folder``, load the pairs from them into ``out_dir``, return the lines."""
+    read_lines(spark, folder, name_column).write.mode("errorifexists").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    ingest_pairs_to(lines, f"{out_dir}/pairs")
+    return lines.select("file_name", "line_no", "line")
+
+
 def linkage_feature_contrast(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
     """Whole linkage job: per feature, missing count and match mean minus non-match mean.
 

@@ -1,12 +1,17 @@
-"""Data-quality report across every loader: rows read and rows rejected."""
+"""Data quality across every loader: how many rows were read and rejected, and the rejected rows themselves."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.plans import geo, linkage, recommend, trips
-from lodestar.sources.linkage import drop_header_lines
+from lodestar.sources.geojson import parse_features, parse_geometry_collections
+from lodestar.sources.linkage import drop_header_lines, load_pairs
+from lodestar.sources.plays import load_aliases, load_item_names, load_plays
+from lodestar.sources.trips import load_trips
 from lodestar.workspace import read_table
 
 
@@ -44,3 +49,32 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that a loader rejects: ``source``, ``row_id``, ``raw`` (its unparsed columns by name) and ``reason``."""
+    docs = read_table(spark, data_dir, "geo_features")
+    features = docs.where(F.col("layer") != geo.COLLECTION_LAYER)
+    bundles = docs.where(F.col("layer") == geo.COLLECTION_LAYER)
+
+    def with_raw(rows: DataFrame, id_col: str, text: str) -> DataFrame:
+        # Loaders carry the id column along untouched, so the text travels inside it.
+        return rows.withColumn(id_col, F.struct(F.col(id_col).alias("id"), F.col(text).alias("text")))
+
+    def rejected(source: str, bad: DataFrame, id_col: str, text: str) -> DataFrame:
+        return bad.select(F.lit(source).alias("source"), F.col(f"{id_col}.id").cast("bigint").alias("row_id"),
+                          F.create_map(F.lit(text), F.col(f"{id_col}.text")).alias("raw"), "reason")
+
+    loaders = [("ingest_linkage_pairs", "linkage_lines", load_pairs), ("ingest_plays", "play_lines", load_plays),
+               ("ingest_item_names", "item_name_lines", load_item_names), ("ingest_aliases", "alias_lines", load_aliases)]
+    parts = [rejected(source, load(with_raw(read_table(spark, data_dir, table), "line_id", "line")).quarantine, "line_id", "line")
+             for source, table, load in loaders]
+    bad_features = parse_features(with_raw(features, "feature_id", "geojson"), "geojson", ["feature_id"]).quarantine
+    bad_bundles = parse_geometry_collections(with_raw(bundles, "feature_id", "geojson"), "geojson", "feature_id").quarantine
+    parts += [
+        load_trips(read_table(spark, data_dir, "trip_rows")).quarantine.select(
+            F.lit("ingest_trips").alias("source"), "row_id", "raw", "reason"),
+        rejected("ingest_geo_features", bad_features, "feature_id", "geojson"),
+        rejected("read_geometry_collections", bad_bundles, "feature_id", "geojson"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import trips as T
 from lodestar.operators.zones import assign_zone, zone_grid, zone_rows
+from lodestar.sources.files import read_csv_with_header
 from lodestar.sources.geojson import read_feature_collection
 from lodestar.sources.quarantine import Loaded
-from lodestar.sources.trips import ingest_trips_to, load_trips
+from lodestar.sources.trips import SOURCE_COLUMNS, ingest_trips_to, load_trips
 from lodestar.workspace import read_table, run_dir, shared_dir
 
 BOROUGH_MAP = 1
@@ -50,6 +51,13 @@ def ingest_trips(spark: SparkSession, data_dir: str, out_dir: str = None) -> Dat
     return loaded.good
 
 
+def trips_from_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Read the trip CSV files in ``folder``, load the trips from them into ``out_dir``, return the rows as read."""
+    rows = read_csv_with_header(spark, folder).select(F.col("row_id").cast("bigint"), *SOURCE_COLUMNS)
+    ingest_trips_to(rows, f"{out_dir}/trips")
+    return rows
+
+
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows that fail parsing, with the sorted names of the malformed source columns."""
     return parsed_trips(spark, data_dir).quarantine.select("row_id", "bad_fields")
@@ -84,7 +92,8 @@ def _written(spark: SparkSession, data_dir: str, map_id: int, out_dir: str, kind
     if path is None:
         path = f"{out_dir or run_dir(spark, 'zones')}/{kind}_{map_id}"
         build().write.mode("errorifexists").parquet(path)
-        _WRITTEN_INDEXES[key] = path
+        if out_dir is None:
+            _WRITTEN_INDEXES[key] = path
     return spark.read.parquet(path)
 
 
@@ -198,6 +207,23 @@ def license_idle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drivers reposition: positive idle gaps per licence, drop-off zone and zone of the next pickup."""
+    sessions = T.sessionize(cleaned_trips(spark, data_dir), ("row_id", "pickup_ms", "pickup_x", "pickup_y"))
+    seconds = T.trunc_div(F.col("next_pickup_ms") - F.col("dropoff_ms"), 1000)
+    gaps = sessions.where(F.col("next_row_id").isNotNull()).withColumn("seconds", seconds).where(F.col("seconds") > 0)
+    index = zone_index(spark, data_dir)
+    zoned = _zoned(gaps, index, "dropoff_x", "dropoff_y", "dropoff_zone")
+    zoned = _zoned(zoned, index, "next_pickup_x", "next_pickup_y", "pickup_zone")
+    return zoned.groupBy("license", "dropoff_zone", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("gaps"), F.sum("seconds").alias("idle_seconds"))
+
+
+def license_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per licence, the share of its working time with a passenger aboard, and the most trips running at once."""
+    return T.utilization(cleaned_trips(spark, data_dir))
+
+
 def zone_to_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pair of pickup zone and drop-off zone."""
     trips = cleaned_trips(spark, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _ROW_BITS = (1 << 33) - 1
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, name_column: str = None) -> DataFrame:
     """Lines of the text files at ``path`` (file, folder or glob): ``line_id``, ``file_name``, ``line_no``, ``line``.
 
     ``line_id`` is the 0-based position of the line over all files taken in
@@ -22,12 +22,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered inside each task, which may hold several splits; a small table
     with one row per split (its size and first number, in file and offset
     order) turns those into positions, so no line passes through the driver or
-    a single task.
+    a single task.  If files lie in folders ``<name_column>=<name>``, as Spark
+    writes them, ``file_name`` is that name.
     """
-    raw = spark.read.text(path).select(
+    reader = spark.read if name_column is None else spark.read.schema(f"value string, `{name_column}` string")
+    raw = reader.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col(name_column or "_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("_row"),
     )
@@ -48,5 +50,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header row, every column read as text and bound by header name."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """CSV files with a header row, every column read as text; a file with other column names stops the job.
+
+    Quotes are doubled inside quoted fields, backslashes are plain text, white space stays and an empty field is NULL.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, quote='"', escape='"')

@@ -17,11 +17,13 @@ COORD_FIELDS = {
 }
 LICENSE_FIELD = "hack_license"
 TRIP_COLUMNS = ["row_id", "license", "pickup_ms", "dropoff_ms", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
-QUARANTINE_COLUMNS = ["row_id", "bad_fields"]
+SOURCE_COLUMNS = [LICENSE_FIELD, *TIME_FIELDS.values(), *COORD_FIELDS.values()]
+# ``raw`` holds the source columns of a malformed row as text; good rows have none.
+QUARANTINE_COLUMNS = ["row_id", "bad_fields", "raw"]
 
 
 def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
-    """Typed trip columns plus ``bad_fields``, the sorted names of malformed source columns.
+    """Typed trip columns plus ``bad_fields``, the sorted names of malformed source columns, and their ``raw`` row.
 
     A NULL time becomes 0 and a NULL coordinate 0.0.  A time must be exactly
     ``yyyy-MM-dd HH:mm:ss`` on a real calendar date, read as UTC; a
@@ -35,6 +37,7 @@ def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
         F.col(id_col).alias("row_id"),
         F.col(LICENSE_FIELD).alias("license"),
         *[F.col(src) for src in sources],
+        F.struct(*SOURCE_COLUMNS).alias("_raw"),
         *[epoch_millis_utc(F.col(src)).alias(f"_v_{out}") for out, src in TIME_FIELDS.items()],
         *[padded_decimal(F.col(src)).alias(f"_v_{out}") for out, src in COORD_FIELDS.items()],
     )
@@ -46,7 +49,9 @@ def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
         cols.append(F.when(raw.isNull(), zero).otherwise(val).alias(out))
         bad.append(F.when(raw.isNotNull() & val.isNull(), F.lit(src)))
     bad_fields = F.array_sort(F.filter(F.array(*bad), lambda c: c.isNotNull()))
-    typed = parsed.select(*cols, bad_fields.alias("bad_fields"))
+    texts = F.create_map(*[x for c in SOURCE_COLUMNS for x in (F.lit(c), F.col(f"_raw.{c}"))])
+    typed = parsed.select(*cols, bad_fields.alias("bad_fields"), "_raw").withColumn(
+        "raw", F.when(F.size("bad_fields") > 0, texts)).drop("_raw")
     return typed.withColumn(
         "_error",
         F.when(F.size("bad_fields") > 0, F.concat(F.lit("malformed: "), F.array_join("bad_fields", ", "))),
@@ -54,7 +59,7 @@ def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
 
 
 def load_trips(rows: DataFrame, id_col: str = "row_id", on_error: str = "quarantine") -> Loaded:
-    """Good trips (``TRIP_COLUMNS``) and quarantined rows (``row_id``, ``bad_fields``, reason)."""
+    """Good trips (``TRIP_COLUMNS``) and quarantined rows (``row_id``, ``bad_fields``, ``raw``, reason)."""
     return split_rows(parse_trip_rows(rows, id_col), "_error", TRIP_COLUMNS, QUARANTINE_COLUMNS, on_error)
 
 

@@ -27,7 +27,7 @@ def _pairs(spark: SparkSession, landing_dir: str, schema, files_per_batch: int,
 
 
 def profile_stream(spark: SparkSession, landing_dir: str, result_dir: str, quarantine_dir: str,
-                   checkpoint_dir: str, schema, files_per_batch: int = 1) -> StreamingQuery:
+                   checkpoint_dir: str, schema, files_per_batch: int = None) -> StreamingQuery:
     """Per label and score: n, missing, mean, population deviation, min, max, kept current.
 
     The running moments live in the streaming aggregation state (count,
@@ -58,7 +58,7 @@ def profile_stream(spark: SparkSession, landing_dir: str, result_dir: str, quara
 
 
 def threshold_stream(spark: SparkSession, landing_dir: str, result_dir: str, quarantine_dir: str,
-                     checkpoint_dir: str, schema, files_per_batch: int = 1) -> StreamingQuery:
+                     checkpoint_dir: str, schema, files_per_batch: int = None) -> StreamingQuery:
     """Per threshold and label, pairs whose agreement score reaches the threshold, kept current."""
     pairs = _pairs(spark, landing_dir, schema, files_per_batch, quarantine_dir, checkpoint_dir)
     hits = pairs.select(

@@ -12,7 +12,7 @@ from lodestar.streaming.common import landing_stream, run_until_caught_up
 
 
 def canonical_play_stream(spark: SparkSession, landing_dir: str, aliases: DataFrame, out_dir: str,
-                          checkpoint_dir: str, schema, files_per_batch: int = 1) -> StreamingQuery:
+                          checkpoint_dir: str, schema, files_per_batch: int = None) -> StreamingQuery:
     """Parse arriving play lines, resolve aliases one hop and append, exactly once.
 
     Good rows land in ``out_dir/_part=good`` and malformed lines in

@@ -14,7 +14,7 @@ from lodestar.streaming.common import landing_stream, overwrite_result, run_unti
 
 
 def ingest_trip_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       schema, files_per_batch: int = 1) -> StreamingQuery:
+                       schema, files_per_batch: int = None) -> StreamingQuery:
     """Parse arriving trip rows and append them, good and quarantined side by side, exactly once.
 
     The file sink commits each batch through its metadata log under
@@ -26,7 +26,7 @@ def ingest_trip_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
     parsed = parse_trip_rows(rows)
     out = parsed.select(
         *TRIP_COLUMNS,
-        "bad_fields",
+        *QUARANTINE_COLUMNS[1:],
         F.col("_error").alias("reason"),
         F.when(F.col("_error").isNull(), F.lit("good")).otherwise(F.lit("quarantine")).alias("_part"),
     )
@@ -51,7 +51,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple:
 
 
 def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, result_dir: str,
-                          checkpoint_dir: str, schema, files_per_batch: int = 1, grid: DataFrame = None) -> StreamingQuery:
+                          checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None) -> StreamingQuery:
     """Keep drop-off counts per cleaning stage and zone current as trip rows arrive.
 
     The zone index is static and joined to each micro-batch (pass ``grid``,
@@ -84,7 +84,7 @@ def _licence_key(c: str = "license") -> F.Column:
 
 
 def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, state_dir: str,
-                     checkpoint_dir: str, schema, files_per_batch: int = 1, grid: DataFrame = None) -> StreamingQuery:
+                     checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None) -> StreamingQuery:
     """Keep idle time by drop-off zone current while trip rows arrive, late rows included.
 
     Each micro-batch appends its cleaned trips to a trip store (one folder per
