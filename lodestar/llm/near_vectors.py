@@ -1,7 +1,7 @@
 """Link vectors of equal label whose cosine reaches a threshold, found through spherical-cap filters.
 
-A filter is a random direction; a vector passes it if their inner product
-exceeds a bound, that is, if it lies in the cap around the direction.  Close
+A filter is a random direction; a vector passes the ``FILTERS_PASSED`` filters
+nearest to it, that is, it lies in the caps around their directions.  Close
 vectors share caps, distant ones hardly ever do.  The directions form a
 structured code (Becker, Ducas, Gama and Laarhoven, 2016): each is a pair of
 codewords, one for each half of the vector, so all filters that a vector
@@ -19,8 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, sqrt
-from statistics import NormalDist
+from math import ceil, inf, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,12 @@ from lodestar.operators.components import connected_components
 from lodestar.workspace import read_table, run_dir
 
 THRESHOLD = 0.98
-# Filters that a vector passes on average: more find more of the close pairs.
+# Filters that every vector passes: more find more of the close pairs.
 FILTERS_PASSED = 24
+# How many times the close surroundings of a vector a cap holds at least.
+CAP_ROOM = 100
 _PAIRS_AT_ONCE = 50_000
+_PRODUCTS_AT_ONCE = 1 << 22
 
 
 @lru_cache(maxsize=8)
@@ -53,27 +55,46 @@ def unit_rows(vectors: list[list[float]]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def passed_filters(x: np.ndarray, size: int, passed: float = FILTERS_PASSED) -> list[np.ndarray]:
-    """For each unit vector, the sorted numbers of all ``size`` squared filters whose bound it exceeds."""
+def most_codewords(width: int, threshold: float, passed: int) -> float:
+    """How many codewords a half may have at most, so that caps stay wide enough for vectors at ``threshold``.
+
+    In few dimensions many vectors are close to each other.  Caps must hold
+    several times what lies within the threshold of a vector, or they part
+    close pairs.
+    """
+    if threshold <= 0:
+        return 1
+    sine = sqrt(max(0.0, 1 - threshold**2))
+    within = sine ** (width - 1) / (threshold * sqrt(2 * pi * width))  # share of the sphere
+    return sqrt(passed / (CAP_ROOM * within)) if within else inf
+
+
+def passed_filters(x: np.ndarray, size: int, threshold: float = THRESHOLD, passed: int = FILTERS_PASSED) -> list[np.ndarray]:
+    """For each unit vector, the sorted numbers of the ``passed`` nearest of all ``size`` squared filters."""
     width = x.shape[1]
     cut = (width + 1) // 2
-    if width < 4:  # too few components for random caps: one filter holds all
+    size = int(min(size, most_codewords(width, threshold, passed)))
+    if width < 4 or size <= passed:  # so few and wide caps spare no comparison: one filter holds all
         return [np.zeros(1, np.int64)] * len(x)
-    near = [x[:, :cut] @ codewords(cut, size, 0).T, x[:, cut:] @ codewords(width - cut, size, 1).T]
-    # An inner product with a direction is nearly normal with variance 1 / width; the sum of two halves has twice that.
-    bound = NormalDist(0, sqrt(2 / width)).inv_cdf(1 - min(0.5, passed / size**2))
-    found = []
-    for first, second in zip(*near, strict=True):
-        order = np.argsort(-second)
-        some = np.flatnonzero(first > bound - second[order[0]])
-        n = np.searchsorted(-second[order], first[some] - bound)
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        best = [int(first.argmax()) * size + int(order[0])]  # every vector passes at least its nearest filter
-        found.append(np.union1d(np.repeat(some, n) * size + order[place], best))
+    halves = codewords(cut, size, 0).T, codewords(width - cut, size, 1).T
+    # The codewords at places i and j of their halves make one of the nearest filters only if i * j of them are not too many.
+    first, second = np.array([(i, j) for i in range(passed) for j in range(passed) if (i + 1) * (j + 1) <= passed]).T
+    found: list[np.ndarray] = []
+    step = max(1, _PRODUCTS_AT_ONCE // size)
+    for at in range(0, len(x), step):
+        places, products = [], []
+        for part, words in zip((x[at : at + step, :cut], x[at : at + step, cut:]), halves, strict=True):
+            near = part @ words
+            best = np.argpartition(-near, passed - 1, axis=1)[:, :passed]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1), 1)
+            places.append(best)
+            products.append(np.take_along_axis(near, best, 1))
+        nearest = np.argsort(-(products[0][:, first] + products[1][:, second]), axis=1)[:, :passed]
+        found.extend(np.sort(np.take_along_axis(places[0][:, first] * size + places[1][:, second], nearest, 1), axis=1))
     return found
 
 
-def filter_column(vector: Column, size: int) -> Column:
+def filter_column(vector: Column, size: int, threshold: float = THRESHOLD) -> Column:
     """The filters that the vectors of a column pass."""
 
     @F.arrow_udf("array<long>")
@@ -82,7 +103,7 @@ def filter_column(vector: Column, size: int) -> Column:
         found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(rows)
         for width in {len(r) for r in rows}:
             at = [k for k, r in enumerate(rows) if len(r) == width]
-            for k, filters in zip(at, passed_filters(unit_rows([rows[k] for k in at]), size), strict=True):
+            for k, filters in zip(at, passed_filters(unit_rows([rows[k] for k in at]), size, threshold), strict=True):
                 found[k] = filters
         return pa.array(found, pa.list_(pa.int64()))
 
@@ -151,7 +172,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     largest = classes.groupBy("same.label").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
     size = max(4, ceil(sqrt(largest * FILTERS_PASSED)))
     passed = stored("filters", classes.join(rows.select(F.col("vec_id").alias("member"), "label", "vector"), "member").select(
-        "member", "copies", "label", "vector", filter_column(F.col("vector"), size).alias("filters")))
+        "member", "copies", "label", "vector", filter_column(F.col("vector"), size, threshold).alias("filters")))
     members = passed.select("member", "label", F.size("vector").alias("width"), F.explode("filters").alias("filter")).select(
         F.xxhash64("label", "width", "filter").alias("group"), "filter", "member")
     tiles = G.by_tile(G.tiles(members, "member").join(passed.drop("label"), "member"))

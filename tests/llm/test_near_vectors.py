@@ -60,5 +60,31 @@ def test_finds_nearly_all_links_of_the_embeddings(spark, data_root, scale):
     assert all(got[i][0] <= want[i][0] for i in want)
 
 
+def close_pairs(width, cosines, n=500):
+    """``n`` pairs of random unit vectors at each of ``cosines``, as two arrays."""
+    draw = np.random.default_rng(width)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x, other = (draw.standard_normal((n * len(cosines), width)) for _ in range(2))
+    x, cosine = unit(x), np.repeat(cosines, n)[:, None]
+    return x, cosine * x + np.sqrt(1 - cosine**2) * unit(other - (other * x).sum(1, keepdims=True) * x)
+
+
+@pytest.mark.parametrize("width", [4, 8, 16, 32, 64])
+@pytest.mark.parametrize("vectors", [2_000, 200_000])
+def test_close_pairs_share_a_filter(width, vectors):
+    size = math.ceil(math.sqrt(vectors * V.FILTERS_PASSED))
+    filters = [V.passed_filters(x, size) for x in close_pairs(width, [0.98, 0.99, 0.999])]
+    shared = np.array([bool(np.intersect1d(a, b).size) for a, b in zip(*filters, strict=True)])
+    assert (shared.reshape(3, -1).mean(1) >= 0.99).all()
+
+
+def test_finds_close_pairs_in_a_large_label(spark):
+    x, y = close_pairs(64, [0.981, 0.99, 0.999])
+    rows = np.concatenate([x, y, np.random.default_rng(1).standard_normal((17_000, 64))]).tolist()
+    got = result(spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], COLUMNS))
+    together = np.array([got[k][1] == got[len(x) + k][1] for k in range(len(x))])
+    assert (together.reshape(3, -1).mean(1) >= 0.99).all()
+
+
 def test_empty_table(spark):
     assert V.near_vectors(spark.createDataFrame([], COLUMNS)).collect() == []
