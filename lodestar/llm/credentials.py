@@ -1,9 +1,9 @@
 """Find secrets in texts: fixed token shapes, and values in a credential context that are hard to guess.
 
 Fixed shapes are assignments to names such as ``password`` or ``api_key``,
-access-key ids and long hexadecimal runs.  A value after a wider set of names
-(``pwd``, ``login``, ``client key``, ...) counts only if guessing it would be
-costly.  The cost is that of the cheapest way to build the value from words,
+access-key ids and long hexadecimal runs.  A whole value after these or more
+names (``pwd``, ``login``, ``client key``, ...) or after ``Bearer`` counts only
+if guessing it would be costly.  The cost is that of the cheapest way to build the value from words,
 dates, repeated characters, keyboard walks and characters tried one by one,
 found by dynamic programming over its positions.  So ``pwd = changeme`` is
 left alone and ``pwd = kT9$wq27Lx`` is not.
@@ -29,9 +29,12 @@ ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
+# The value is only looked at, so that a name inside it is found as well.
 CONTEXT = re.compile(
-    r"""(?<![a-z])(?:pwd|pass|passphrase|passcode|credentials?|login|auth|authorization|bearer"""
-    r"""|(?:private|access|client|signing|secret)[ _-]?key)["']?\s{0,3}[:=]\s{0,3}["']?([^\s"',;<>]{6,})""",
+    r"""(?:(?:(?<![a-z])(?:pwd|pass|passphrase|passcode|credentials?|login|auth|authorization|bearer"""
+    r"""|(?:private|access|client|signing|secret)[ _-]?key)|password|passwd|secret|token|api[ _-]?key)"""
+    r"""["']?\s{0,3}[:=]\s{0,3}(?:["']?(?:bearer|basic|token)\s{1,3})?|(?<![a-z])bearer\s{1,3})"""
+    r"""(?="([^\s"]{6,})"|'([^\s']{6,})'|["']?([^\s"',;<>]{6,}))""",
     re.IGNORECASE | re.ASCII)
 SHORTEST_VALUE = 6
 KINDS = ("assign", "access", "hex", "value")
@@ -99,10 +102,12 @@ def find_spans(text: str, word_ranks: dict[str, int], min_bits: float = MIN_BITS
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     if ":" in text or "=" in text:
         spans += [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= SHORTEST_VALUE]
-        fixed = [x[1:] for x in spans]
-        spans += [("value", *m.span(1)) for m in CONTEXT.finditer(text)
-                  if not any(start < m.end(1) and m.start(1) < end for start, end in fixed)
-                  and guess_bits(m[1], word_ranks) >= min_bits]
+    if ":" in text or "=" in text or "bearer" in text.lower():
+        for m in CONTEXT.finditer(text):
+            start, end = m.span(m.lastindex)
+            # A fixed shape may cover only the start of a value.
+            if not any(a <= start and end <= b for _, a, b in spans) and guess_bits(text[start:end], word_ranks) >= min_bits:
+                spans.append(("value", start, end))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
