@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same kind and form.
 
-Emails, phone numbers, card numbers, IPv4 addresses and names after a form of
-address are found in texts.  Each is replaced by a value drawn from a keyed
+Emails, phone numbers, card numbers, IPv4 addresses, names after a form of
+address and further mentions of these names are found in texts.  Each is replaced by a value drawn from a keyed
 hash of it: digits stay digits, addresses stay addresses, valid card numbers
 stay valid, and names keep their script, their capitals and the gender that the
 form of address shows.  The same value gets the same surrogate everywhere, also
@@ -31,7 +31,8 @@ EMAIL = re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<card>(?<!\d)[3-6]\d{3}([ -]?)\d{4}\3\d{4}\3\d{4}(?!\d))"
-    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))")
+    r"|(?P<phone>\+1(?:\)?[ ./-]?\(?\d){10}(?!\d)|\+\d(?:\)?[ ./-]?\(?\d){7,14}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))")
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 # Forms of address, by the gender they show.
 ADDRESSES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"),
@@ -50,26 +51,65 @@ ENDINGS = {"latin": {"m": "no", "f": "na", "x": "ri", "": "n"}, "cyrillic": {"m"
 _SCRIPTS = {"latin": range(0x41, 0x250), "greek": range(0x370, 0x400), "cyrillic": range(0x400, 0x530)}
 _GENDER = {name: gender for gender, names in ADDRESSES.items() for name in names}
 MOST_DRAWS = 100
+SENTENCE_ENDS = ".!?:\"“«"
 
 
 def _script(word: str) -> str | None:
     return next((name for name, codes in _SCRIPTS.items() if ord(word[0]) in codes), None)
 
 
+def _places(text: str, word: str) -> Iterator[int]:
+    """Where ``word`` stands as a whole word."""
+    at = text.find(word)
+    while at >= 0:
+        end = at + len(word)
+        if not (at and (text[at - 1].isalnum() or text[at - 1] == "_") or text[end : end + 1].isalnum() or text[end : end + 1] == "_"):
+            yield at
+        at = text.find(word, end)
+
+
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names after a form of address, and all further mentions of them."""
+    found = []
+    for m in NAME.finditer(text):
+        given, family = (3, 5) if m[5] and m[5][0].isupper() else (None, 3)
+        for group, kind in ((given, f"given-{_GENDER[m[1]]}"), (family, "family")):
+            if group and m[group][0].isupper() and _script(m[group]):
+                found.append((*m.span(group), kind, m[group].lower()))
+    # A title such as Dr shows no gender, but another one of the same person may.
+    shown = {value: kind for _, _, kind, value in found if kind in ("given-m", "given-f")}
+    found = [(start, end, shown.get(value, kind) if kind == "given-x" else kind, value) for start, end, kind, value in found]
+    taken = {start for start, *_ in found}
+    kinds: dict[str, str] = {}
+    for _, _, kind, value in found:
+        kinds.setdefault(value, kind)
+    for value, kind in kinds.items():
+        if len(value) < 2:
+            continue
+        common = next(_places(text, value), None) is not None
+        for form in {value.capitalize(), value.upper(), *(text[a:b] for a, b, _, v in found if v == value)}:
+            for at in _places(text, form):
+                # Where the name is a common word too, a capital at the start of a sentence does not tell them apart.
+                if at not in taken and not (common and text[max(0, at - 3) : at].rstrip()[-1:] in ("", *SENTENCE_ENDS)):
+                    taken.add(at)
+                    found.append((at, at + len(form), kind, value))
+    return found
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of all personal data, in order; the value has one form for all ways to write it."""
     found = [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)] if "@" in text else []
     for m in NUMBER.finditer(text):
         kind = m.lastgroup
-        found.append((*m.span(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
+        found.append((*m.span(), kind, m[0] if kind == "ip" else "+" * (m[0][0] == "+") + re.sub(r"\D", "", m[0])))
     if any(name in text for name in _GENDER):
-        for m in NAME.finditer(text):
-            given, family = (3, 5) if m[5] and m[5][0].isupper() else (None, 3)
-            for group, kind in ((given, f"given-{_GENDER[m[1]]}"), (family, "family")):
-                if group and m[group][0].isupper() and _script(m[group]):
-                    found.append((*m.span(group), kind, m[group].lower()))
-    found.sort()
-    return [x for k, x in enumerate(found) if not k or x[0] >= max(y[1] for y in found[max(0, k - 3) : k])]
+        found += _names(text)
+    apart, until = [], 0
+    for x in sorted(found, key=lambda x: (x[0], -x[1])):
+        if x[0] >= until:
+            apart.append(x)
+            until = x[1]
+    return apart
 
 
 def _valid_card(digits: str) -> bool:
@@ -99,7 +139,7 @@ def surrogate(kind: str, value: str, draw: int, key: bytes) -> str:
     if kind == "ip":
         return ".".join(str(1 + source.below(254)) for _ in range(4))
     if kind in ("card", "phone"):
-        kept = 1 if kind == "card" else len(value) - 10 if len(value) > 10 else 0  # issuer; country
+        kept = 1 if kind == "card" else COUNTRY.match(value).end() if value[0] == "+" else 0  # issuer; country
         digits = value[:kept] + "".join(str(source.below(10)) for _ in value[kept:])
         return next(d for d in (digits[:-1] + str(k) for k in range(10)) if _valid_card(d)) if kind == "card" and _valid_card(value) else digits
     if kind == "email":
@@ -115,18 +155,19 @@ def surrogate(kind: str, value: str, draw: int, key: bytes) -> str:
 def in_form_of(new: str, old: str, kind: str) -> str:
     """Write a surrogate the way the original is written: its separators or its capitals."""
     if kind in ("card", "phone"):
-        digits = iter(new)
+        digits = filter(str.isdigit, new)
         return "".join(next(digits) if c.isdigit() else c for c in old)
     if kind in ("ip", "email"):
         return new
     return new.upper() if len(old) > 1 and old.isupper() else new.capitalize()
 
 
-def replaced(text: str, key: bytes, draws: dict[tuple[str, str], int]) -> tuple[str, int]:
-    """The text with all personal data replaced, and how many values that were."""
+def replaced(text: str, key: bytes, draws: dict[tuple[str, str], tuple[str, int]]) -> tuple[str, int]:
+    """The text with all personal data replaced, and how many values that were; ``draws`` has the kind and draw of some values."""
     parts, at, found = [], 0, entities(text)
     for start, end, kind, value in found:
-        parts += [text[at:start], in_form_of(surrogate(kind, value, draws.get((kind, value), 0), key), text[start:end], kind)]
+        known, draw = draws.get((kind, value), (kind, 0))
+        parts += [text[at:start], in_form_of(surrogate(known, value, draw, key), text[start:end], kind)]
         at = end
     return "".join([*parts, text[at:]]), len(found)
 
@@ -165,7 +206,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     @F.arrow_udf("text string, n int")
     def replace(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        out = [(None, 0) if text is None else replaced(text, key, {(d["kind"], d["value"]): d["draw"] for d in again or ()})
+        out = [(None, 0) if text is None else replaced(text, key, {(d["kind"], d["value"]): (d["known"], d["draw"]) for d in again or ()})
                for text, again in zip(texts.to_pylist(), draws.to_pylist(), strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()), pa.array([x[1] for x in out], pa.int32())],
                                           names=["text", "n"])
@@ -173,9 +214,15 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     folder = run_dir(docs.sparkSession, "entities")
     docs.select("doc_id", F.explode(find("text")).alias("e")).select("doc_id", "e.*").distinct().write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    # Values that had to draw again are few; every document learns only of its own.
-    redrawn = found.join(distinct_draws(found, key).where("draw > 0"), ["kind", "value"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("kind", "value", "draw")).alias("draws"))
+    # A given name whose titles show no gender in its document has the one that it mostly has elsewhere.
+    shown = found.where("kind in ('given-m', 'given-f')").groupBy("value", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "value").agg(F.max(F.struct("n", "kind")).alias("most")).select(F.lit("given-x").alias("kind"), "value", F.col("most.kind").alias("known"))
+    kinds = found.select("kind", "value").distinct().join(shown, ["kind", "value"], "left").withColumn("known", F.coalesce("known", "kind"))
+    draws = distinct_draws(kinds.select(F.col("known").alias("kind"), "value"), key).withColumnRenamed("kind", "known")
+    # Values that had to draw again or changed their kind are few; every document learns only of its own.
+    changed = kinds.join(draws, ["known", "value"]).where("draw > 0 or known != kind")
+    redrawn = found.join(changed, ["kind", "value"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("kind", "value", "known", "draw")).alias("draws"))
     return docs.select("doc_id", "text").join(redrawn, "doc_id", "left").select(
         "doc_id", replace("text", "draws").alias("r")).select("doc_id", "r.text", F.col("r.n").alias("n_replaced"))
 

@@ -38,6 +38,28 @@ def test_form_and_coreference(spark):
     assert one == two != "Schmidt" and lee != "LEE" and given != "Anna" and ivanova != "Иванова"
 
 
+def test_further_mentions_of_a_person(spark):
+    # Made up for the test.
+    out = run(spark, ["Mr John Smith came. Later Smith left; John Smith and SMITH (smith@mail.example.com) are one.",
+                      "Dr Maria Rossi spoke.", "Frau Maria Rossi spoke, then Dr Maria Rossi.", "Mr White is here. White walls are white, said White."])
+    given, family, again, whole, loud = re.fullmatch(
+        r"Mr (\w+) (\w+) came\. Later (\w+) left; (\w+ \w+) and (\w+) \([a-z]{5}@[a-z.]+\) are one\.", out[0][0]).groups()
+    assert (again, whole, loud) == (family, f"{given} {family}", family.upper()) and {given, family}.isdisjoint({"John", "Smith"})
+    maria = re.fullmatch(r"Dr (\w+na \w+) spoke\.", out[1][0])[1]
+    assert out[2][0] == f"Frau {maria} spoke, then Dr {maria}."
+    white = out[3][0].split()[1]
+    assert white != "White" and out[3][0] == f"Mr {white} is here. White walls are white, said {white}."
+
+
+def test_international_phone_numbers():
+    # Made up for the test.
+    for number, country in (("+44 20 7946 0958", "+44 "), ("+33 1 23 45 67 89", "+33 "), ("+49 30 12345678", "+49 "), ("+34 612 345 678", "+34 "),
+                            ("+49 (0)30 123456", "+49 ("), ("+1 555 010 9999", "+1 "), ("+352 27 12 34", "+352 ")):
+        new, n = S.replaced(f"Call {number}, please", KEY, {})
+        assert n == 1 and new != f"Call {number}, please" and new.startswith(f"Call {country}")
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, please")
+
+
 def test_many_values_stay_distinct(spark):
     # More names than two syllables can tell apart, so that many have to draw again.
     letters = "abcdefghij"
