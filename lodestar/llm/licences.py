@@ -57,27 +57,34 @@ def plain_words(text: Column) -> Column:
 
 
 def word_weights(docs: DataFrame, words: list[str], text: str = "text") -> dict[str, float]:
-    """Logarithm of all texts over those that hold a word, for each of ``words``."""
+    """Logarithm of all texts over those that hold a word, for each of ``words`` that occurs."""
     held = F.array_intersect(F.split(plain_words(F.col(text)), " "), F.array(*map(F.lit, words)))
     texts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").agg(F.count(F.lit(1))).collect())
     total = docs.count()
-    return {w: log((total + 1) / (texts.get(w, 0) + 1)) + 1e-6 for w in words}
+    return {w: log((total + 1) / n) for w, n in texts.items()}
+
+
+def rarest(notice: str, weights: dict[str, float]) -> list[str]:
+    """The words by which a notice is looked up, out of those that occur."""
+    return sorted(set(notice.split()) & weights.keys(), key=lambda w: (-weights[w], w))[:RAREST]
 
 
 def notice_index(weights: dict[str, float], notices: list = NOTICES) -> Column:
     """The notices as one array: their words with place and weight, the places of the key phrase and the rarest words."""
 
+    unseen = max(weights.values(), default=1.0)
+
     def entry(label: str, notice: str, key: str) -> Column:
         words = notice.split()
         start = f" {notice} ".index(f" {key} ")
         first = len(notice[:start].split())
-        rarest = sorted(set(words), key=lambda w: (-weights[w], w))[:RAREST]
-        place = lambda i: F.struct(F.lit(words[i]).alias("word"), F.lit(i).alias("at"), F.lit(weights[words[i]]).alias("weight"))
+        place = lambda i: F.struct(F.lit(words[i]).alias("word"), F.lit(i).alias("at"), F.lit(weights.get(words[i], unseen)).alias("weight"))
+        posts = [place(i) for i, w in enumerate(words) if w in rarest(notice, weights)]
         return F.struct(
             F.lit(label).alias("label"), F.array(*map(place, range(len(words)))).alias("words"),
             F.array(*map(place, range(first, first + len(key.split())))).alias("key"),
-            F.array(*[place(i) for i, w in enumerate(words) if w in rarest]).alias("posts"),
-            F.lit(sum(weights[w] for w in words)).alias("total"))
+            (F.array(*posts) if posts else F.filter(F.array(place(0)), lambda _: F.lit(False))).alias("posts"),
+            F.lit(sum(weights.get(w, unseen) for w in words)).alias("total"))
 
     return F.array(*[entry(*notice) for notice in notices])
 
@@ -108,12 +115,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the text, with ``n_words``, the places of plain phrases, all labels and the ``score`` of the best notice."""
     vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
     weights = word_weights(docs, vocabulary, text)
-    looked_up = sorted({w for _, notice, _ in NOTICES for w in sorted(set(notice.split()), key=lambda w: (-weights[w], w))[:RAREST]})
+    looked_up = sorted({w for _, notice, _ in NOTICES for w in rarest(notice, weights)})
     others = [c for c in docs.columns if c != text]
     plain = docs.select(F.struct(*others).alias("row"), plain_words(F.col(text)).alias("plain"))
     padded = F.concat(F.lit(" "), F.col("plain"), F.lit(" "))
     # Only texts that hold a rare word or a phrase are split into words.
-    hopeful = padded.rlike(f" ({'|'.join(looked_up)}) ") | reduce(or_, [F.contains("plain", F.lit(p)) for p in PHRASES])
+    hopeful = reduce(or_, [F.contains("plain", F.lit(p)) for p in PHRASES], padded.rlike(f" ({'|'.join(looked_up)}) "))
     n_words = F.when(F.col("plain") == "", 0).otherwise(1 + F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))))
     split = plain.select("row", n_words.cast("long").alias("n_words"), F.when(hopeful, F.split("plain", " ")).alias("words"))
     places = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_places(F.col("words"), p).alias("at")) for p, label in PHRASES.items()])
