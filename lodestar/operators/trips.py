@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.parse import trunc_div
 from lodestar.operators.sequence import sequence_rows
+from lodestar.operators.zones import assign_zone
 
 MS_PER_HOUR = 3_600_000
 # Session order: pickup time, then drop-off time, coordinates and row id to break ties.
@@ -110,6 +111,23 @@ def utilization(trips: DataFrame, width: int = SESSION_CHUNK_MS) -> DataFrame:
     return totals.select("license", "trips", "busy_ms", "span_ms", (F.col("busy_ms") / F.col("span_ms")).alias("utilization"), "max_running")
 
 
+def zone_hour_demand(trips: DataFrame, zones: DataFrame, grid: DataFrame = None) -> DataFrame:
+    """Pickups and drop-offs per UTC hour (``hour_ms``, its start) and zone; a trip counts once as each."""
+    ends = trips.select(F.inline(F.array(
+        F.struct(F.col("pickup_ms").alias("ms"), F.col("pickup_x").alias("x"), F.col("pickup_y").alias("y"), F.lit(1).alias("pickups"),
+                 F.lit(0).alias("dropoffs")),
+        F.struct(F.col("dropoff_ms").alias("ms"), F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y"), F.lit(0).alias("pickups"),
+                 F.lit(1).alias("dropoffs")))))
+    hour = (F.floor(F.col("ms") / MS_PER_HOUR) * MS_PER_HOUR).cast("bigint")
+    return merged_demand(assign_zone(ends, "x", "y", zones, "zone", grid=grid).withColumn("hour_ms", hour))
+
+
+def merged_demand(counts: DataFrame) -> DataFrame:
+    """Sum counts of pickups and drop-offs per hour and zone."""
+    return counts.groupBy("hour_ms", "zone").agg(
+        F.sum("pickups").cast("bigint").alias("pickups"), F.sum("dropoffs").cast("bigint").alias("dropoffs"))
+
+
 def register_hours_function(spark: SparkSession, name: str = "hours") -> None:
     """Make ``hours(pickup_ms, dropoff_ms)`` callable by name from SQL (a SQL function, no Python)."""
     spark.sql(

@@ -224,6 +224,12 @@ def license_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.utilization(cleaned_trips(spark, data_dir))
 
 
+def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and drop-offs of cleaned trips per zone and hour: where taxis gather or run short."""
+    index = zone_index(spark, data_dir)
+    return T.zone_hour_demand(cleaned_trips(spark, data_dir), index.zones, index.grid)
+
+
 def zone_to_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pair of pickup zone and drop-off zone."""
     trips = cleaned_trips(spark, data_dir)

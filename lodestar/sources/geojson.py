@@ -97,14 +97,15 @@ def read_feature_collection(docs: DataFrame, text_col: str, keep: list) -> DataF
 
     Output: ``keep``, ``pos`` (0-based), ``id_json``, ``properties``
     (``map<string,variant>``), ``geom_type`` and ``geom``.  The type tags of the
-    collection and its features are not checked.  A feature lacking
-    ``properties`` or ``geometry`` stops the job, as the document is unusable.
+    collection and its features are not checked.  A document that is not JSON
+    or has no ``features`` array, or a feature lacking ``properties`` or
+    ``geometry``, stops the job, as the document is unusable.
     """
     v = F.try_parse_json(F.col(text_col))
-    features = docs.select(
-        *keep,
-        F.posexplode(F.try_variant_get(v, "$.features", "array<variant>")).alias("pos", "_f"),
-    )
+    listed = F.try_variant_get(v, "$.features", "array<variant>")
+    unreadable = F.when(v.isNull(), "not valid JSON").otherwise("no features array")
+    checked = F.when(listed.isNull(), F.raise_error(F.concat(F.lit("zone map: "), unreadable))).otherwise(listed)
+    features = docs.select(*keep, F.posexplode(checked).alias("pos", "_f"))
     f = F.col("_f")
     g, gtype, geom = _geometry(f, "$.geometry")
     props = F.try_variant_get(f, "$.properties", "map<string,variant>")

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators.recommend import resolve_aliases
 from lodestar.sources.plays import load_plays
-from lodestar.streaming.common import landing_stream, run_until_caught_up
+from lodestar.streaming.common import landing_stream, start
 
 
 def canonical_play_stream(spark: SparkSession, landing_dir: str, aliases: DataFrame, out_dir: str,
-                          checkpoint_dir: str, schema, files_per_batch: int = None) -> StreamingQuery:
+                          checkpoint_dir: str, schema, files_per_batch: int = None, every: str = None) -> StreamingQuery:
     """Parse arriving play lines, resolve aliases one hop and append, exactly once.
 
     Good rows land in ``out_dir/_part=good`` and malformed lines in
@@ -29,14 +29,12 @@ def canonical_play_stream(spark: SparkSession, landing_dir: str, aliases: DataFr
         "line_id", *[F.lit(None).cast("int").alias(c) for c in ("user_id", "item_id", "raw_item_id", "plays")],
         "reason", F.lit("quarantine").alias("_part"),
     )
-    query = (
+    return start(
         good.unionByName(bad)
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("_part")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        .outputMode("append"),
+        every,
     )
-    return run_until_caught_up(query)

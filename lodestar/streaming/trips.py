@@ -10,11 +10,11 @@ from lodestar.operators import trips as T
 from lodestar.operators.profile import merge_profiles
 from lodestar.operators.zones import assign_zone, zone_grid
 from lodestar.sources.trips import QUARANTINE_COLUMNS, TRIP_COLUMNS, parse_trip_rows
-from lodestar.streaming.common import landing_stream, overwrite_result, run_until_caught_up
+from lodestar.streaming.common import landing_stream, publish, read_published, start
 
 
 def ingest_trip_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       schema, files_per_batch: int = None) -> StreamingQuery:
+                       schema, files_per_batch: int = None, every: str = None) -> StreamingQuery:
     """Parse arriving trip rows and append them, good and quarantined side by side, exactly once.
 
     The file sink commits each batch through its metadata log under
@@ -30,16 +30,14 @@ def ingest_trip_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
         F.col("_error").alias("reason"),
         F.when(F.col("_error").isNull(), F.lit("good")).otherwise(F.lit("quarantine")).alias("_part"),
     )
-    query = (
+    return start(
         out.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("_part")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        .outputMode("append"),
+        every,
     )
-    return run_until_caught_up(query)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple:
@@ -51,7 +49,8 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple:
 
 
 def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, result_dir: str,
-                          checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None) -> StreamingQuery:
+                          checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None,
+                          every: str = None) -> StreamingQuery:
     """Keep drop-off counts per cleaning stage and zone current as trip rows arrive.
 
     The zone index is static and joined to each micro-batch (pass ``grid``,
@@ -69,14 +68,41 @@ def dropoff_counts_stream(spark: SparkSession, landing_dir: str, zones: DataFram
     counts = zoned.select(F.explode("stages").alias("stage"), "zone").groupBy("stage", "zone").agg(
         F.count(F.lit(1)).alias("trips")
     )
-    query = (
+    return start(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: overwrite_result(df, result_dir))
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(lambda df, batch_id: publish(df, result_dir, batch_id)),
+        every,
     )
-    return run_until_caught_up(query)
+
+
+def demand_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, out_dir: str, checkpoint_dir: str, schema,
+                  files_per_batch: int = None, grid: DataFrame = None, every: str = None) -> StreamingQuery:
+    """Keep pickups and drop-offs per zone and hour current while trip rows arrive, however late.
+
+    Every micro-batch adds its own counts to the last published table, so its work follows the new rows and the size of
+    the result.  Read the result with ``read_published(spark, f"{out_dir}/demand")``; malformed rows are in
+    ``out_dir/quarantine``, in one folder per batch.
+    """
+    grid = grid if grid is not None else zone_grid(zones)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_trip_rows(batch).persist()
+        _write_rejected_rows(parsed, f"{out_dir}/quarantine", batch_id)
+        fresh = T.zone_hour_demand(T.clean_trips(parsed.where(F.col("_error").isNull())), zones, grid)
+        known = read_published(spark, f"{out_dir}/demand", before=batch_id)
+        counts = fresh if known is None else T.merged_demand(known.unionByName(fresh))
+        publish(counts, f"{out_dir}/demand", batch_id)
+        parsed.unpersist()
+
+    rows = landing_stream(spark, landing_dir, schema, files_per_batch)
+    return start(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply), every)
+
+
+def _write_rejected_rows(parsed: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the malformed rows of a batch; a replayed batch replaces its own."""
+    bad = parsed.where(F.col("_error").isNotNull()).select(*QUARANTINE_COLUMNS, F.col("_error").alias("reason"))
+    bad.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def _licence_key(c: str = "license") -> F.Column:
@@ -84,7 +110,8 @@ def _licence_key(c: str = "license") -> F.Column:
 
 
 def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, state_dir: str,
-                     checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None) -> StreamingQuery:
+                     checkpoint_dir: str, schema, files_per_batch: int = None, grid: DataFrame = None,
+                          every: str = None) -> StreamingQuery:
     """Keep idle time by drop-off zone current while trip rows arrive, late rows included.
 
     Each micro-batch appends its cleaned trips to a trip store (one folder per
@@ -95,10 +122,11 @@ def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, st
     (n, mean, m2) and combined into the per-zone result after every batch.
     """
     grid = grid if grid is not None else zone_grid(zones)
-    rows = landing_stream(spark, landing_dir, schema, files_per_batch)
-    cleaned = T.clean_trips(parse_trip_rows(rows).where(F.col("_error").isNull()).select(*TRIP_COLUMNS))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        parsed = parse_trip_rows(rows).persist()
+        _write_rejected_rows(parsed, f"{state_dir}/quarantine", batch_id)
+        batch = T.clean_trips(parsed.where(F.col("_error").isNull()).select(*TRIP_COLUMNS))
         batch.write.mode("overwrite").parquet(f"{state_dir}/trips/batch={batch_id}")
         store = spark.read.parquet(f"{state_dir}/trips").drop("batch")
         touched = batch.select(_licence_key().alias("_k")).distinct()
@@ -118,16 +146,11 @@ def idle_time_stream(spark: SparkSession, landing_dir: str, zones: DataFrame, st
             contrib = kept.unionByName(fresh)
         contrib.write.mode("overwrite").parquet(f"{state_dir}/contrib/batch={batch_id}")
         current = spark.read.parquet(f"{state_dir}/contrib/batch={batch_id}")
-        result = idle_result(current)
-        result.write.mode("overwrite").parquet(f"{state_dir}/result/batch={batch_id}")
-
-    query = (
-        cleaned.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_until_caught_up(query)
+        publish(idle_result(current), f"{state_dir}/result", batch_id)
+        parsed.unpersist()
+
+    arriving = landing_stream(spark, landing_dir, schema, files_per_batch)
+    return start(arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply), every)
 
 
 def idle_result(contrib: DataFrame) -> DataFrame:
