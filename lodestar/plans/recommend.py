@@ -11,6 +11,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import ranking
 from lodestar.operators import recommend as R
 from lodestar.operators.profile import column_stats
 from lodestar.sources.plays import (
@@ -107,6 +108,29 @@ def implicit_recommendations(spark: SparkSession, data_dir: str, out_dir: str =
     return spark.read.parquet(f"{run}/recommendations")
 
 
+def recommender_holdout_auc(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
+    """Test the recommender on every tenth play line, left out of its training, against ranking items by popularity."""
+    run = out_dir or run_dir(spark, "recommender_holdout_auc")
+    rows = canonical_plays(spark, data_dir, run)
+    held_out = F.col("line_id") % 10 == 0
+    training = rows.where(~held_out)
+    empty = training.isEmpty()
+    if not empty:
+        R.train_implicit(training).write().save(f"{run}/model")
+    ranking.item_popularity(training).write.parquet(f"{run}/items")
+    items = spark.read.parquet(f"{run}/items")
+    ranking.judged_pairs(rows, held_out, items).write.parquet(f"{run}/pairs")
+    pairs = spark.read.parquet(f"{run}/pairs")
+    plain = ranking.popularity_areas(pairs, items)
+    totals = plain.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("positives"), F.lit(0)).cast("bigint").alias("positives"),
+                       F.avg("area").alias("popularity_auc"))
+    if empty:
+        return totals.withColumn("model_auc", F.lit(None).cast("double"))
+    model = ALSModel.load(f"{run}/model")
+    judged = ranking.model_areas(pairs, model.userFactors, model.itemFactors)
+    return totals.withColumn("model_auc", judged.agg(F.avg("area")).scalar())
+
+
 def first_user(spark: SparkSession, data_dir: str) -> int:
     """The user of the first good play line, a default subject for single-user reports."""
     row = plays(spark, data_dir).good.orderBy("line_id").select("user_id").first()
