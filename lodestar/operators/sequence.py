@@ -1,13 +1,12 @@
 """Number the rows of each key in order and pair each row with its successor.
 
-A plain ``Window.partitionBy(key)`` puts every row of a key into one task,
-so a single hot key (a shared licence, NULL) can hold a large share of the
-data in one task.  Here rows are first cut into chunks of
-``(key, floor(bucket / width))``; each chunk is ordered on its own, and a
-small per-chunk summary (row count and first row, one row per chunk) carries
-the running count and the successor across chunk borders.  The bucket column
-must be the leading order column, so chunks of a key follow each other in
-the same order as their rows.  No Python runs and nothing is collected.
+A plain ``Window.partitionBy(key)`` puts every row of a key into one task, so a
+hot key (a shared licence, NULL) can hold a large share of the data in one
+task.  Here the rows are written in the order of key and row, in files of like
+size; a hot key fills many files, down to a few rows of a single hour.  Each
+file is numbered on its own, and a small table with one row per file carries
+the running count and the successor across the borders.  No Python runs and
+nothing is collected.
 """
 
 from __future__ import annotations
@@ -15,56 +14,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _chunk_key(key: str) -> F.Column:
-    # A non-null stand-in for the key, so NULL keys form one group and joins stay equi-joins.
-    k = F.col(key)
-    return F.when(k.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), k.cast("string")))
-
-
-def sequence_rows(
-    df: DataFrame,
-    key: str,
-    order: list,
-    bucket: str,
-    width: int,
-    carry: list,
-    seq: str = "seq",
-    next_prefix: str = "next_",
-) -> DataFrame:
+from lodestar.operators.ordered import FILE, ROW, with_file_rows
+from lodestar.workspace import run_dir
+
+
+def _borders(rows: DataFrame, key: str, order: list, carry: list) -> DataFrame:
+    """Per file: its last row, its first key with the rows that key has in earlier files, and the first row of the next file."""
+    keys = rows.groupBy(FILE, key).agg(
+        F.min(ROW).alias("at"), F.count(F.lit(1)).alias("n"), F.min_by(F.struct(*order), ROW).alias("order"),
+        F.min_by(F.struct(*carry), ROW).alias("carried"))
+    files = keys.groupBy(FILE).agg(
+        F.min(F.struct(F.col(key).alias("key"), "order", "carried")).alias("head"), F.max_by(F.struct(F.col(key).alias("key")), "at").alias("tail"),
+        F.max("at").alias("tail_at"), F.sum("n").alias("n"))
+    in_order = Window.orderBy("head")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(
+        "*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.lag("tail").over(in_order)["key"].eqNullSafe(F.col("head.key")) & F.lag("n").over(in_order).isNotNull(),
+                   F.lit(False)).alias("continued"))
+    # Where the last key of a file starts, unless it started in an earlier file.
+    started = F.when((F.col("tail_at") > 0) | ~F.col("continued"), F.col("before") + F.col("tail_at"))
+    return files.withColumn("started", started).select(
+        F.col(FILE), (F.col("n") - 1).alias("_last"), F.struct(F.col("head.key").alias("key")).alias("_first"),
+        F.when(F.col("continued"), F.col("before") - F.last("started", ignorenulls=True).over(earlier)).otherwise(0).alias("_counted"),
+        F.lead("head").over(in_order).alias("_next"))
+
+
+def sequence_rows(df: DataFrame, key: str, order: list, carry: list, seq: str = "seq", next_prefix: str = "next_") -> DataFrame:
     """Add ``seq`` (1-based position within ``key`` by ``order``) and ``next_<c>`` for each ``carry`` column.
 
-    ``order`` must be a total order within a key (end it with a unique id) and
-    start with ``bucket``, a numeric column cut into chunks of ``width``.
-    ``next_<c>`` is NULL on the last row of a key.  NULL keys form one group.
+    ``order`` must be a total order within a key, so it should end with a unique
+    id.  ``next_<c>`` is NULL on the last row of a key.  NULL keys form one group.
     """
-    if order[0] != bucket:
-        raise ValueError("the bucket column must lead the order")
-    ck, cc = "_seq_key", "_seq_chunk"
-    chunked = df.withColumn(ck, _chunk_key(key)).withColumn(cc, F.floor(F.col(bucket) / F.lit(width)))
-    w = Window.partitionBy(ck, cc).orderBy(*[F.col(c) for c in order])
-    local = chunked.withColumn("_seq_local", F.row_number().over(w))
-    for c in carry:
-        local = local.withColumn(f"_seq_next_{c}", F.lead(c).over(w))
-    local = local.withColumn("_seq_last", F.lead(F.lit(1)).over(w).isNull())
-
-    # One row per chunk: its size and its first row, then running offsets per key.
-    first = F.struct(*[F.col(c) for c in carry])
-    chunks = local.groupBy(ck, cc).agg(
-        F.count(F.lit(1)).alias("_seq_n"),
-        F.min_by(first, F.struct(*[F.col(c) for c in order])).alias("_seq_first"),
-    )
-    wk = Window.partitionBy(ck).orderBy(cc)
-    chunks = chunks.select(
-        ck,
-        cc,
-        F.coalesce(F.sum("_seq_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_seq_offset"),
-        F.lead("_seq_first").over(wk).alias("_seq_next_first"),
-    )
-    out = local.join(chunks, on=[ck, cc], how="inner")
-    cols = [F.col(c) for c in df.columns]
-    cols.append((F.col("_seq_local") + F.col("_seq_offset")).cast("bigint").alias(seq))
-    for c in carry:
-        crossing = F.when(F.col("_seq_last"), F.col("_seq_next_first")[c])
-        cols.append(F.coalesce(F.col(f"_seq_next_{c}"), crossing).alias(f"{next_prefix}{c}"))
-    return out.select(*cols)
+    path = f"{run_dir(df.sparkSession, 'sequence')}/rows"
+    df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).write.parquet(path)
+    rows = with_file_rows(df.sparkSession.read.parquet(path))
+    here = Window.partitionBy(FILE, key).orderBy(ROW)
+    local = rows.select("*", F.row_number().over(here).alias("_local"), F.lead(F.struct(*carry)).over(here).alias("_lead"))
+    joined = local.join(F.broadcast(_borders(rows, key, order, carry)), FILE)
+    same = lambda other: F.col(f"{other}.key").eqNullSafe(F.col(key))
+    counted = F.when(same("_first"), F.col("_counted")).otherwise(0)
+    crossing = F.when((F.col(ROW) == F.col("_last")) & F.col("_next").isNotNull() & same("_next"), F.col("_next.carried"))
+    following = F.coalesce("_lead", crossing)
+    return joined.select(
+        *[F.col(c) for c in df.columns], (F.col("_local") + counted).cast("bigint").alias(seq),
+        *[following[c].alias(f"{next_prefix}{c}") for c in carry])

@@ -12,8 +12,6 @@ from lodestar.operators.zones import assign_zone
 MS_PER_HOUR = 3_600_000
 # Session order: pickup time, then drop-off time, coordinates and row id to break ties.
 SESSION_ORDER = ["pickup_ms", "dropoff_ms", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y", "row_id"]
-# Width of the time chunks a licence's trips are cut into before ordering (one hour).
-SESSION_CHUNK_MS = MS_PER_HOUR
 COORDS = ["pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
 
 
@@ -50,7 +48,7 @@ def sessionize(trips: DataFrame, carry: list = ("row_id", "pickup_ms")) -> DataF
     All NULL licences form one session; no inactivity limit splits a session.
     Adds ``seq`` and ``next_<c>`` for each column in ``carry``.
     """
-    return sequence_rows(trips, "license", SESSION_ORDER, "pickup_ms", SESSION_CHUNK_MS, list(carry))
+    return sequence_rows(trips, "license", SESSION_ORDER, list(carry))
 
 
 def idle_gaps(sessions: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def idle_stats(gaps: DataFrame, group: str = "zone") -> DataFrame:
     )
 
 
-def utilization(trips: DataFrame, width: int = SESSION_CHUNK_MS) -> DataFrame:
+def utilization(trips: DataFrame, width: int = MS_PER_HOUR) -> DataFrame:
     """Per licence: trips, time with a trip running, time from first pickup to last drop-off, their ratio, most trips at once.
 
     Trips end after they start and run up to, not including, their drop-off.

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import ranking
 from lodestar.operators import recommend as R
+from lodestar.operators.fold_in import fold_in
 from lodestar.operators.profile import column_stats
+from lodestar.operators.top_products import top_products
 from lodestar.sources.plays import (
     ALIAS_COLUMNS,
     PLAY_COLUMNS,
@@ -103,11 +105,39 @@ def implicit_recommendations(spark: SparkSession, data_dir: str, out_dir: str =
     loaded = item_names(spark, data_dir)
     write_rejected(loaded, f"{run}/rejected_item_names")
     names = R.first_names(loaded.good)
-    recs = R.top_items(model).join(names, "item_id", "left").select("user_id", "rank", "item_id", "score", "name")
+    best = top_products(model.userFactors, model.itemFactors, R.TOP_N, f"{run}/best")
+    recs = best.join(names, "item_id", "left").select("user_id", "rank", "item_id", "score", "name")
     recs.write.mode("errorifexists").parquet(f"{run}/recommendations")
     return spark.read.parquet(f"{run}/recommendations")
 
 
+def recommend_from_model(spark: SparkSession, model_dir: str, plays: DataFrame, out_dir: str, n: int = R.TOP_N) -> DataFrame:
+    """The ``n`` best items for every user of ``plays`` from a model saved in ``model_dir``, which is not fitted again.
+
+    ``plays`` (user_id, item_id, plays) may be those of a single user.  Users that the model has not seen get factors from
+    their plays of items that it knows, and no rows if there are none.
+    """
+    model = ALSModel.load(model_dir)
+    known, items = model.userFactors, model.itemFactors
+    asked = plays.select(F.col("user_id").alias("id")).distinct()
+    strangers = plays.join(known.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+    fold_in(strangers, items, model.rank, R.REG_PARAM, R.ALPHA).withColumn("is_new", F.lit(True)).unionByName(
+        known.join(asked, "id", "left_semi").withColumn("is_new", F.lit(False))).write.parquet(f"{out_dir}/users")
+    users = spark.read.parquet(f"{out_dir}/users")
+    best = top_products(users, items, n, out_dir)
+    return best.join(users.select(F.col("id").alias("user_id"), "is_new"), "user_id").select("user_id", "is_new", "rank", "item_id", "score")
+
+
+def saved_model_recommendations(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
+    """Fit and save the model without every tenth user, then recommend items to all users from the saved model."""
+    run = out_dir or run_dir(spark, "saved_model_recommendations")
+    rows = canonical_plays(spark, data_dir, run)
+    R.train_implicit(rows.where(F.col("user_id") % 10 != 0)).write().save(f"{run}/model")
+    best = recommend_from_model(spark, f"{run}/model", rows, f"{run}/answers")
+    names = R.first_names(item_names(spark, data_dir).good)
+    return best.join(names, "item_id", "left").select("user_id", "is_new", "rank", "item_id", "score", "name")
+
+
 def recommender_holdout_auc(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
     """Test the recommender on every tenth play line, left out of its training, against ranking items by popularity."""
     run = out_dir or run_dir(spark, "recommender_holdout_auc")
@@ -149,17 +179,23 @@ def history_names(spark: SparkSession, data_dir: str, user: int = None) -> DataF
     return item_names(spark, data_dir).good.join(history, "item_id", "left_semi").select("line_id", "item_id", "name")
 
 
-def user_recommendation_report(spark: SparkSession, data_dir: str, user: int = None, out_dir: str = None) -> DataFrame:
-    """For one user: names of the items played (kind ``history``) and of the five recommended items."""
+def user_recommendation_report(spark: SparkSession, data_dir: str, user: int = None, out_dir: str = None,
+                               model_dir: str = None) -> DataFrame:
+    """For one user: names of the items played (kind ``history``) and of the five recommended items.
+
+    Pass the folder of a saved model as ``model_dir`` to answer without fitting one.
+    """
     user = first_user(spark, data_dir) if user is None else user
     run = out_dir or run_dir(spark, "user_recommendation_report")
-    model = _fit(spark, data_dir, run)
+    if model_dir is None:
+        _fit(spark, data_dir, run)
+        model_dir = f"{run}/model"
     history = history_names(spark, data_dir, user).select(
         F.lit("history").alias("kind"), F.lit(None).cast("int").alias("rank"), "item_id", "name"
     )
-    subject = spark.range(1).select(F.lit(user).cast("int").alias(model.getUserCol()))
     names = R.first_names(item_names(spark, data_dir).good)
-    recs = R.top_items(model, users=subject).join(names, "item_id", "left").select(
+    own = canonical(spark, data_dir).where(F.col("user_id") == F.lit(user))
+    recs = recommend_from_model(spark, model_dir, own, f"{run}/report").join(names, "item_id", "left").select(
         F.lit("recommended").alias("kind"), "rank", "item_id", "name"
     )
     return history.unionByName(recs)
