@@ -102,8 +102,7 @@ def deal_to_shards(quotas: DataFrame, seed: int = SEED) -> DataFrame:
 def mix_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """For every row of ``docs`` (doc_id, source, text): its ``size``, ``source_size``, ``target`` and ``takes``.
 
-    ``takes`` lists the copies in the mix, as the shard and the number of
-    leading words taken.
+    ``takes`` lists the copies in the mix, as the shard and the number of words.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mix")
 
@@ -145,28 +144,27 @@ def mix_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
     columns = ["doc_id", "size", "source_size", "target"]
     joined = placed.where("size > 0").join(draws, ["source_id", "block"], "left")
-    cut = F.coalesce(F.exists("draws", lambda d: d["cut"]), F.lit(False))
-    order = Window.partitionBy("source_id", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
-    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    take = lambda d: F.struct(d["shard"].alias("shard"), F.when(
-        d["cut"], F.least(F.col("size"), F.greatest(F.lit(0), d["limit"] - F.col("before")))).otherwise(F.col("size")).alias("words"))
-    taken = joined.where(~cut).withColumn("before", F.lit(0).cast("long")).unionByName(joined.where(cut).withColumn("before", before)).select(
-        *columns, F.filter(F.transform(F.coalesce("draws", F.array()), take), lambda t: t["words"] > 0).alias("takes"))
+    part = F.get(F.filter("draws", lambda d: d["cut"]), 0)["limit"]
+    block = Window.partitionBy("source_id", "block")
+    mixed_up = [F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id"), F.col("size")]
+    so_far = F.sum("size").over(block.orderBy(*mixed_up).rowsBetween(Window.unboundedPreceding, 0))
+    missing = F.col("limit") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))).over(block), F.lit(0))
+    nearest = F.row_number().over(block.orderBy("fits", F.abs(F.col("size") - F.col("missing")), *mixed_up)) == 1
+    partly = joined.withColumn("limit", part).where("limit is not null").withColumn("fits", so_far <= F.col("limit")).withColumn(
+        "missing", missing).withColumn(
+        "chosen", F.col("fits") | (nearest & (F.abs(F.col("size") - F.col("missing")) < F.col("missing"))))
+    take = lambda d: F.struct(d["shard"].alias("shard"), F.col("size").alias("words"))
+    taken = joined.where(part.isNull()).withColumn("chosen", F.lit(True)).unionByName(partly.select(*joined.columns, "chosen")).select(
+        *columns, F.transform(F.filter(F.coalesce("draws", F.array()), lambda d: ~d["cut"] | F.col("chosen")), take).alias("takes"))
     nothing = F.array().cast("array<struct<shard:bigint,words:bigint>>").alias("takes")
     return taken.unionByName(placed.where("size = 0").select(*columns, nothing))
 
 
 def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mix itself: the columns of ``docs`` once per copy, shard by shard in random order.
-
-    A document taken in part keeps its first words, joined by single blanks.
-    """
-    copies = mix_plan(docs, seed).select("doc_id", "size", F.posexplode("takes").alias("copy", "take"))
+    """The mix itself: the rows of ``docs`` once per copy, shard by shard in random order."""
+    copies = mix_plan(docs, seed).select("doc_id", F.posexplode("takes").alias("copy", "take"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
-    words = F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("take.words").cast("int")), " ")
-    text = F.when(F.col("take.words") < F.col("size"), start).otherwise(F.col("row.text"))
-    shuffled = rows.withColumn("row", F.col("row").withField("text", text)).repartition("take.shard").sortWithinPartitions(
+    shuffled = rows.repartition("take.shard").sortWithinPartitions(
         "take.shard", F.xxhash64("doc_id", "copy", F.lit(seed + 2)))
     return shuffled.select("row.*")
 

@@ -38,8 +38,8 @@ def plain_targets(sizes):
     return target
 
 
-@pytest.mark.parametrize("block_words", [50, 5_000])
-def test_every_source_meets_its_target(spark, monkeypatch, block_words):
+@pytest.mark.parametrize("block_words,miss", [(50, 45), (5_000, 5)])  # the last block has one document or many to choose from
+def test_every_source_meets_its_target(spark, monkeypatch, block_words, miss):
     monkeypatch.setattr(M, "BLOCK_WORDS", block_words)
     data = rows()
     docs = spark.createDataFrame(data, COLUMNS).repartition(5)
@@ -56,7 +56,8 @@ def test_every_source_meets_its_target(spark, monkeypatch, block_words):
         taken[s] += words
         for t in r.takes:
             shards[t.shard] += t.words
-    assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
+        assert all(t.words == r.size for t in r.takes)
+    assert all(abs(taken[s] - targets[s]) <= miss for s in sizes)
     assert sorted(shards) == list(range(len(shards)))
     again = {r.doc_id: r.takes for r in M.mix_plan(docs.repartition(2)).collect()}
     assert again == {r.doc_id: r.takes for r in plan}
@@ -65,15 +66,31 @@ def test_every_source_meets_its_target(spark, monkeypatch, block_words):
 def test_the_mix_holds_what_the_plan_takes(spark):
     docs = spark.createDataFrame(rows(), COLUMNS)
     plan = {r.doc_id: r for r in M.mix_plan(docs).collect()}
-    found = defaultdict(list)
+    found, texts = defaultdict(list), {d[0]: d[2] for d in rows()}
     mix = M.mixed(docs)
     assert mix.columns == docs.columns
     for r in mix.withColumn("n", M.word_count(F.col("text"))).collect():
         found[r.doc_id].append(r.n)
+        assert r.text == texts[r.doc_id]
     assert {i: sorted(n) for i, n in found.items()} == {
         i: sorted(t.words for t in r.takes) for i, r in plan.items() if r.takes}
 
 
+def test_many_small_sources(spark):
+    """Each source has a few documents of very different length, one of them longer than its target may be."""
+    draw = random.Random(8)
+    data = [(i, f"site{i // 6:03}", "w " * draw.choice([3, 40, 41, 200, 1500]), 0) for i in range(600)]
+    taken, sizes, target = defaultdict(int), defaultdict(list), {}
+    for r in M.mix_plan(spark.createDataFrame(data, COLUMNS)).collect():
+        source = r.doc_id // 6
+        taken[source] += sum(t.words for t in r.takes)
+        sizes[source].append(r.size)
+        target[source] = r.target
+    for s, lengths in sizes.items():
+        assert abs(taken[s] - target[s]) <= max(lengths) / 2 + 1
+    assert abs(sum(taken.values()) - sum(map(sum, sizes.values()))) < 0.05 * sum(taken.values())
+
+
 def test_dealing_is_exact():
     quotas, room = np.array([700, 0, 20, 280]), np.array([100] * 10)
     dealt = M.deal(quotas, room, [1])
