@@ -19,11 +19,11 @@ from collections.abc import Iterator
 from math import inf, log2
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.word_counts import word_counts
-from lodestar.workspace import read_table
+from lodestar.workspace import read_table, run_dir
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -112,9 +112,18 @@ def find_spans(text: str, word_ranks: dict[str, int], min_bits: float = MIN_BITS
 
 
 def frequent_words(texts: DataFrame, column: str, most: int = GUESSED_WORDS) -> dict[str, int]:
-    """Rank of each of the ``most`` most frequent words of three letters or more, counted over all rows."""
-    counts = word_counts(texts, column).where(F.length("word").between(3, LONGEST_WORD))
-    return {row.word: rank for rank, row in enumerate(counts.orderBy(F.desc("n"), "word").limit(most).collect(), 1)}
+    """Rank of the most frequent words of three letters or more, counted over all rows.
+
+    Only words above some count are taken, the least count that leaves ``most`` words or fewer, so no more than these reach the driver.
+    """
+    spark, folder = texts.sparkSession, f"{run_dir(texts.sparkSession, 'credentials')}/words"
+    word_counts(texts, column).where(F.length("word").between(3, LONGEST_WORD)).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    as_frequent = F.sum("words").over(Window.orderBy(F.desc("n")))
+    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("as_frequent", as_frequent)
+    least = levels.where(F.col("as_frequent") <= most).agg(F.min("n")).first()[0]
+    chosen = counts.where(F.col("n") >= F.lit(least)).orderBy(F.desc("n"), "word").collect()
+    return {row.word: rank for rank, row in enumerate(chosen, 1)}
 
 
 def secret_spans(text: Column, word_ranks: dict[str, int], min_bits: float = MIN_BITS) -> Column:

@@ -40,7 +40,7 @@ BANDS, BAND_BYTES = 30, 5
 HASHES = BANDS * BAND_BYTES
 STEP = 30
 TOLERANCE = 1e-6
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 _SHINGLES_AT_ONCE = 4_096
 _COLUMNS_AT_ONCE = 4_096
 

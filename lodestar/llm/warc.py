@@ -121,8 +121,11 @@ def read_frames(archive: bytes) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from the starts of some pages; empty where they are too few to train one."""
-    starts = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
-    samples = [r[0].encode("utf-8", "replace") for r in starts.select(F.substring("html", 1, SAMPLE_CHARACTERS)).collect()]
+    starts = pages.where("html is not null").select(F.xxhash64("page_id").alias("lot"), "page_id", F.substring("html", 1, SAMPLE_CHARACTERS).alias("start"))
+    # A share of about four times the sample is picked by hash before the sort, so that no task sends its own full sample.
+    share = max(1, pages.count() // (4 * SAMPLE_PAGES))
+    chosen = starts.where(F.pmod("lot", F.lit(share)) == 0).orderBy("lot", "page_id").limit(SAMPLE_PAGES)
+    samples = [r.start.encode("utf-8", "replace") for r in chosen.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -155,7 +158,9 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 0, date: st
                     frames = []
         yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").repartition(archives, "page_id")
+    # Both sides are dealt to the archives before the join, so the pages are shuffled once.
+    dealt = lambda side: side.repartition(archives, "page_id")
+    rows = dealt(pages.select("page_id", "url", "html")).join(dealt(revisits).hint("shuffle_hash"), "page_id", "left").coalesce(archives)
     frames = rows.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string"))
     frames.write.option("lineSep", EMPTY_FRAME).option("compression", "none").text(folder)
 
