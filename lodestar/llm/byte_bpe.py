@@ -38,7 +38,7 @@ SPLIT_PATTERN = (
 # Words with their leading blank, and white space: every border here is also a border of the split pattern.
 WORD_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 # Words whose ids a task remembers; beyond it the memory is emptied, not the work skipped.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_characters() -> list[str]:
