@@ -64,8 +64,10 @@ def word_weights(docs: DataFrame, words: list[str], text: str = "text") -> dict[
     return {w: log((total + 1) / n) for w, n in texts.items()}
 
 
-def rarest(notice: str, weights: dict[str, float]) -> list[str]:
-    """The words by which a notice is looked up, out of those that occur."""
+def rarest(notice: str, key: str, weights: dict[str, float]) -> list[str]:
+    """The words by which a notice is looked up, out of those that occur; none if its key phrase cannot occur."""
+    if not weights.keys() >= set(key.split()):
+        return []
     return sorted(set(notice.split()) & weights.keys(), key=lambda w: (-weights[w], w))[:RAREST]
 
 
@@ -79,7 +81,7 @@ def notice_index(weights: dict[str, float], notices: list = NOTICES) -> Column:
         start = f" {notice} ".index(f" {key} ")
         first = len(notice[:start].split())
         place = lambda i: F.struct(F.lit(words[i]).alias("word"), F.lit(i).alias("at"), F.lit(weights.get(words[i], unseen)).alias("weight"))
-        posts = [place(i) for i, w in enumerate(words) if w in rarest(notice, weights)]
+        posts = [place(i) for i, w in enumerate(words) if w in rarest(notice, key, weights)]
         return F.struct(
             F.lit(label).alias("label"), F.array(*map(place, range(len(words)))).alias("words"),
             F.array(*map(place, range(first, first + len(key.split())))).alias("key"),
@@ -115,7 +117,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the text, with ``n_words``, the places of plain phrases, all labels and the ``score`` of the best notice."""
     vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
     weights = word_weights(docs, vocabulary, text)
-    looked_up = sorted({w for _, notice, _ in NOTICES for w in rarest(notice, weights)})
+    looked_up = sorted({w for _, notice, key in NOTICES for w in rarest(notice, key, weights)})
     others = [c for c in docs.columns if c != text]
     plain = docs.select(F.struct(*others).alias("row"), plain_words(F.col(text)).alias("plain"))
     padded = F.concat(F.lit(" "), F.col("plain"), F.lit(" "))
