@@ -9,6 +9,8 @@ task, and the steps grow with the logarithm of the longest path.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     a, b = F.col(left), F.col(right)
     now = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
     before = None
-    for step in range(1_000):
+    for step in count():
         now.write.parquet(f"{folder}/{step}")
         now = spark.read.parquet(f"{folder}/{step}")
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
