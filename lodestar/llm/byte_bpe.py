@@ -39,6 +39,9 @@ SPLIT_PATTERN = (
 WORD_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 # Words whose ids a task remembers; beyond it the memory is emptied, not the work skipped.
 REMEMBERED_WORDS = 300_000
+# Words of a text, and texts of a batch, that are encoded together.
+WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 500
 
 
 def byte_characters() -> list[str]:
@@ -91,29 +94,31 @@ class ByteEncoder:
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = re.compile(WORD_PATTERN).findall
+        self.words = re.compile(WORD_PATTERN).finditer
         self.letters = dict(enumerate(byte_characters()))
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that are not known yet, all in one call."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
+        """Encode words that are not known yet, many in one call."""
         cut = [self.split(word) for word in words]
-        parts = [part.encode().decode("latin-1").translate(self.letters) for parts in cut for part in parts]
-        ids = iter(self.pieces.encode(parts, num_threads=1))
-        for word, parts in zip(words, cut, strict=True):
-            self.known[word] = np.fromiter(chain.from_iterable(islice(ids, len(parts))), np.int32).tobytes()
+        parts = (part.encode().decode("latin-1").translate(self.letters) for parts in cut for part in parts)
+        blocks = iter(lambda: list(islice(parts, WORDS_AT_ONCE)), [])
+        ids = chain.from_iterable(self.pieces.encode(block, num_threads=1) for block in blocks)
+        for word, own in zip(words, cut, strict=True):
+            self.known[word] = np.fromiter(chain.from_iterable(islice(ids, len(own))), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        words = self.words(text)
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new)
-            if not self.known.keys() >= set(words):  # the memory was emptied
-                self._learn(set(words).difference(self.known))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        """The ids of a text, found block by block, so that a long text takes little more memory than a short one."""
+        found, ids = (m[0] for m in self.words(text)), []
+        while words := list(islice(found, WORDS_AT_ONCE)):
+            new = set(words).difference(self.known)
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.known.clear()
+                new = set(words)
+            if new:
+                self._learn(new)
+            ids.append(b"".join(map(self.known.__getitem__, words)))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 def encode_column(text: Column, tokens: list[bytes]) -> Column:
@@ -123,7 +128,7 @@ def encode_column(text: Column, tokens: list[bytes]) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ByteEncoder(model)
-        for texts in batches:
+        for texts in (batch[at : at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             ids = [encoder.encode(x.as_py() or "") for x in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, np.int32)]))
