@@ -2,53 +2,50 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.plans import geo, linkage, recommend, trips
-from lodestar.sources.geojson import parse_features, parse_geometry_collections
-from lodestar.sources.linkage import drop_header_lines, load_pairs
-from lodestar.sources.plays import load_aliases, load_item_names, load_plays
-from lodestar.sources.trips import load_trips
+from lodestar.plans import geo
+from lodestar.sources.geojson import check_features, check_geometry_collections, parse_features, parse_geometry_collections
+from lodestar.sources.linkage import drop_header_lines, load_pairs, parse_pair_lines
+from lodestar.sources.plays import (
+    load_aliases,
+    load_item_names,
+    load_plays,
+    parse_alias_lines,
+    parse_item_name_lines,
+    parse_play_lines,
+)
+from lodestar.sources.trips import load_trips, parse_trip_rows
 from lodestar.workspace import read_table
 
 
-def _counted(source: str, read: DataFrame, rejected: DataFrame) -> DataFrame:
-    tagged = read.select(F.lit(1).alias("r"), F.lit(0).alias("b")).unionByName(
-        rejected.select(F.lit(0).alias("r"), F.lit(1).alias("b"))
-    )
-    return tagged.agg(
-        F.lit(source).alias("source"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rejected"),
-    )
+def _counted(source: str, parsed: DataFrame, rejected: Column) -> DataFrame:
+    return parsed.agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"), F.count_if(rejected).alias("rejected"))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per loader: rows it read and rows it rejected as malformed.
+    """Per loader: rows it read and rows it rejected as malformed, counted in one scan of its table.
 
     Header lines of the pair files count as neither; skipped and overridden
     alias lines are not rejections; collection documents are counted whole.
     """
-    docs = read_table(spark, data_dir, "geo_features")
-    parts = [
-        _counted("ingest_linkage_pairs", drop_header_lines(read_table(spark, data_dir, "linkage_lines")),
-                 linkage.parsed_pairs(spark, data_dir).quarantine),
-        _counted("ingest_plays", read_table(spark, data_dir, "play_lines"), recommend.plays(spark, data_dir).quarantine),
-        _counted("ingest_item_names", read_table(spark, data_dir, "item_name_lines"),
-                 recommend.item_names(spark, data_dir).quarantine),
-        _counted("ingest_aliases", read_table(spark, data_dir, "alias_lines"), recommend.aliases(spark, data_dir).quarantine),
-        _counted("ingest_trips", read_table(spark, data_dir, "trip_rows"), trips.parsed_trips(spark, data_dir).quarantine),
-        _counted("ingest_geo_features", docs.where(F.col("layer") != geo.COLLECTION_LAYER), geo.features(spark, data_dir).quarantine),
-        _counted("read_geometry_collections", docs.where(F.col("layer") == geo.COLLECTION_LAYER),
-                 geo.collections(spark, data_dir).quarantine),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    table = partial(read_table, spark, data_dir)
+    docs = table("geo_features")
+    features = check_features(docs.where(F.col("layer") != geo.COLLECTION_LAYER), "geojson", ["feature_id"])
+    bundles = check_geometry_collections(docs.where(F.col("layer") == geo.COLLECTION_LAYER), "geojson", "feature_id")
+    malformed = F.col("_error").isNotNull()
+    return reduce(DataFrame.unionByName, [
+        _counted("ingest_linkage_pairs", parse_pair_lines(drop_header_lines(table("linkage_lines"))), ~F.col("_ok")),
+        _counted("ingest_plays", parse_play_lines(table("play_lines")), ~F.col("_ok")),
+        _counted("ingest_item_names", parse_item_name_lines(table("item_name_lines")), malformed),
+        _counted("ingest_aliases", parse_alias_lines(table("alias_lines")), ~F.col("_skip") & malformed),
+        _counted("ingest_trips", parse_trip_rows(table("trip_rows")), malformed),
+        _counted("ingest_geo_features", features, malformed),
+        _counted("read_geometry_collections", bundles, malformed),
+    ])
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,20 +30,12 @@ def _geometry(v: Column, path: str) -> tuple:
     return g, gtype, geom
 
 
-def parse_features(docs: DataFrame, text_col: str, keep: list, on_error: str = "quarantine", id_col: str = None) -> Loaded:
-    """Parse GeoJSON Feature documents, one per row.
-
-    A good document is a JSON object with an object ``properties`` and a
-    non-null ``geometry`` of one of the six simple kinds; its ``type`` tag is
-    not checked.  Output columns: ``keep``, ``id_json`` (the ``id`` as JSON
-    text, NULL when absent), ``properties`` (``map<string,string>`` of JSON
-    texts), ``geom_type``, ``geom`` and ``geometry`` (GeoJSON text).
-    Rejected rows keep ``id_col`` (or all of ``keep``) and a reason.
-    """
+def check_features(docs: DataFrame, text_col: str, keep: list) -> DataFrame:
+    """The columns of :func:`parse_features` for every document, plus ``_error`` (NULL for a good one)."""
     v = F.try_parse_json(F.col(text_col))
     g, gtype, geom = _geometry(v, "$.geometry")
     props_v = F.try_variant_get(v, "$.properties", "variant")
-    parsed = docs.select(
+    return docs.select(
         *keep,
         F.to_json(F.try_variant_get(v, "$.id", "variant")).alias("id_json"),
         _props_as_json(v).alias("properties"),
@@ -58,21 +50,28 @@ def parse_features(docs: DataFrame, text_col: str, keep: list, on_error: str = "
             (geom.isNull(), "malformed coordinates"),
         ).alias("_error"),
     ).withColumn("geometry", geom_to_geojson(F.col("geom")))
-    good_cols = [*keep, "id_json", "properties", "geom_type", "geom", "geometry"]
-    bad_cols = [id_col] if id_col else list(keep)
-    return split_rows(parsed, "_error", good_cols, bad_cols, on_error)
 
 
-def parse_geometry_collections(docs: DataFrame, text_col: str, id_col: str, on_error: str = "quarantine") -> Loaded:
-    """Explode GeometryCollection documents into one row per member geometry.
+def parse_features(docs: DataFrame, text_col: str, keep: list, on_error: str = "quarantine", id_col: str = None) -> Loaded:
+    """Parse GeoJSON Feature documents, one per row.
 
-    Good rows: ``id_col``, ``pos`` (0-based position in ``geometries``),
-    ``geom_type``, ``geom`` and ``geometry`` (GeoJSON text).  A document that
-    is not JSON or has no ``geometries`` array is quarantined.
+    A good document is a JSON object with an object ``properties`` and a
+    non-null ``geometry`` of one of the six simple kinds; its ``type`` tag is
+    not checked.  Output columns: ``keep``, ``id_json`` (the ``id`` as JSON
+    text, NULL when absent), ``properties`` (``map<string,string>`` of JSON
+    texts), ``geom_type``, ``geom`` and ``geometry`` (GeoJSON text).
+    Rejected rows keep ``id_col`` (or all of ``keep``) and a reason.
     """
+    good_cols = [*keep, "id_json", "properties", "geom_type", "geom", "geometry"]
+    bad_cols = [id_col] if id_col else list(keep)
+    return split_rows(check_features(docs, text_col, keep), "_error", good_cols, bad_cols, on_error)
+
+
+def check_geometry_collections(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``id_col``, ``_members`` and ``_error`` (NULL for a good document) of GeometryCollection documents."""
     v = F.try_parse_json(F.col(text_col))
     members = F.try_variant_get(v, "$.geometries", "array<variant>")
-    checked = docs.select(
+    return docs.select(
         id_col,
         members.alias("_members"),
         first_error(
@@ -80,7 +79,16 @@ def parse_geometry_collections(docs: DataFrame, text_col: str, id_col: str, on_e
             (members.isNull(), "no geometries array"),
         ).alias("_error"),
     )
-    loaded = split_rows(checked, "_error", [id_col, "_members"], [id_col], on_error)
+
+
+def parse_geometry_collections(docs: DataFrame, text_col: str, id_col: str, on_error: str = "quarantine") -> Loaded:
+    """Explode GeometryCollection documents into one row per member geometry.
+
+    Good rows: ``id_col``, ``pos`` (0-based position in ``geometries``),
+    ``geom_type``, ``geom`` and ``geometry`` (GeoJSON text).  A document that
+    is not JSON or has no ``geometries`` array is quarantined.
+    """
+    loaded = split_rows(check_geometry_collections(docs, text_col, id_col), "_error", [id_col, "_members"], [id_col], on_error)
     m = F.col("_m")
     gtype = F.try_variant_get(m, "$.type", "string")
     geom = geom_from_variant(gtype, F.try_variant_get(m, "$.coordinates", "variant"))

@@ -46,12 +46,8 @@ def load_plays(lines: DataFrame, line_col: str = "line", on_error: str = "quaran
     return split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error, ok="_ok")
 
 
-def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
-    """``id<TAB>name`` lines split at the first tab; the name is trimmed, later tabs stay.
-
-    A line without a tab, or whose id is not an INT, is dropped (and kept in
-    the second frame with its reason).  An empty name is kept.
-    """
+def parse_item_name_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``id<TAB>name`` lines split at the first tab, plus ``_error`` (NULL for a good line); the name is trimmed, later tabs stay."""
     line = F.col(line_col)
     located = lines.select("line_id", line.alias("_line"), F.instr(line, "\t").alias("_tab"))
     tab = F.col("_tab")
@@ -60,11 +56,19 @@ def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
         strict_int(F.substr(F.col("_line"), F.lit(1), tab - 1)).alias("item_id"),
         java_trim(F.substr(F.col("_line"), tab + 1, F.length(F.col("_line")))).alias("name"),
     )
-    parsed = typed.select(
+    return typed.select(
         "line_id", "item_id", "name",
         first_error((tab == 0, "no tab"), (F.col("item_id").isNull(), "id is not an INT")).alias("_error"),
     )
-    return split_rows(parsed, "_error", NAME_COLUMNS, ["line_id"], "quarantine")
+
+
+def load_item_names(lines: DataFrame, line_col: str = "line") -> Loaded:
+    """Item names by id.
+
+    A line without a tab, or whose id is not an INT, is dropped (and kept in
+    the second frame with its reason).  An empty name is kept.
+    """
+    return split_rows(parse_item_name_lines(lines, line_col), "_error", NAME_COLUMNS, ["line_id"], "quarantine")
 
 
 def parse_alias_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
