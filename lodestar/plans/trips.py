@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import trips as T
 from lodestar.operators.zones import assign_zone, zone_grid, zone_rows
-from lodestar.sources.files import read_csv_with_header
+from lodestar.sources.files import read_csv_with_header, read_mixed_csv
 from lodestar.sources.geojson import read_feature_collection
 from lodestar.sources.quarantine import Loaded
 from lodestar.sources.trips import SOURCE_COLUMNS, ingest_trips_to, load_trips
@@ -58,6 +58,13 @@ def trips_from_files(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     return rows
 
 
+def trips_from_mixed_files(spark: SparkSession, folder: str, out_dir: str, name_column: str = None) -> DataFrame:
+    """Load the trips from CSV files whose columns differ in order and spelling; ``source_file`` names the file of each."""
+    rows = read_mixed_csv(spark, folder, ["row_id", *SOURCE_COLUMNS], out_dir, name_column)
+    named = rows.withColumn("row_id", F.col("row_id").cast("bigint")).withColumnRenamed("file_name", "source_file")
+    return ingest_trips_to(named, f"{out_dir}/trips", keep=("source_file",)).good
+
+
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows that fail parsing, with the sorted names of the malformed source columns."""
     return parsed_trips(spark, data_dir).quarantine.select("row_id", "bad_fields")

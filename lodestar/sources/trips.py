@@ -22,26 +22,27 @@ SOURCE_COLUMNS = [LICENSE_FIELD, *TIME_FIELDS.values(), *COORD_FIELDS.values()]
 QUARANTINE_COLUMNS = ["row_id", "bad_fields", "raw"]
 
 
-def parse_trip_rows(rows: DataFrame, id_col: str = "row_id") -> DataFrame:
+def parse_trip_rows(rows: DataFrame, id_col: str = "row_id", keep: tuple = ()) -> DataFrame:
     """Typed trip columns plus ``bad_fields``, the sorted names of malformed source columns, and their ``raw`` row.
 
     A NULL time becomes 0 and a NULL coordinate 0.0.  A time must be exactly
     ``yyyy-MM-dd HH:mm:ss`` on a real calendar date, read as UTC; a
     coordinate must be a decimal number (sign and exponent allowed, white
-    space around it ignored) or ``NaN``.  Only the seven source columns and
-    ``id_col`` are read.
+    space around it ignored) or ``NaN``.  Only the seven source columns,
+    ``id_col`` and the columns to ``keep`` as they are get read.
     """
     # Parse every field once in its own projection, then derive values and faults from it.
     sources = [*TIME_FIELDS.values(), *COORD_FIELDS.values()]
     parsed = rows.select(
         F.col(id_col).alias("row_id"),
+        *keep,
         F.col(LICENSE_FIELD).alias("license"),
         *[F.col(src) for src in sources],
         F.struct(*SOURCE_COLUMNS).alias("_raw"),
         *[epoch_millis_utc(F.col(src)).alias(f"_v_{out}") for out, src in TIME_FIELDS.items()],
         *[padded_decimal(F.col(src)).alias(f"_v_{out}") for out, src in COORD_FIELDS.items()],
     )
-    cols = [F.col("row_id"), F.col("license")]
+    cols = [F.col("row_id"), *[F.col(c) for c in keep], F.col("license")]
     bad = []
     for out, src in {**TIME_FIELDS, **COORD_FIELDS}.items():
         raw, val = F.col(src), F.col(f"_v_{out}")
@@ -63,6 +64,7 @@ def load_trips(rows: DataFrame, id_col: str = "row_id", on_error: str = "quarant
     return split_rows(parse_trip_rows(rows, id_col), "_error", TRIP_COLUMNS, QUARANTINE_COLUMNS, on_error)
 
 
-def ingest_trips_to(rows: DataFrame, path: str, id_col: str = "row_id") -> Loaded:
-    """Parse trip rows in one scan and write the trips and the quarantine under ``path``."""
-    return write_split(parse_trip_rows(rows, id_col), "_error", TRIP_COLUMNS, QUARANTINE_COLUMNS, path)
+def ingest_trips_to(rows: DataFrame, path: str, id_col: str = "row_id", keep: tuple = ()) -> Loaded:
+    """Parse trip rows in one scan and write the trips and the quarantine under ``path``, both with the columns to ``keep``."""
+    parsed = parse_trip_rows(rows, id_col, keep)
+    return write_split(parsed, "_error", [*keep, *TRIP_COLUMNS], [*keep, *QUARANTINE_COLUMNS], path)

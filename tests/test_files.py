@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from lodestar.sources.files import read_csv_with_header, read_lines
+import pytest
+
+from lodestar.sources.files import read_csv_with_header, read_lines, read_mixed_csv
 from lodestar.sources.linkage import load_pairs
 
 
@@ -55,3 +57,24 @@ def test_read_lines_many_small_files(spark):
             fh.write("".join(f"{k} {i}\n" for i in range(5)))
     rows = sorted(read_lines(spark, folder).collect(), key=lambda r: r.line_id)
     assert [(r.line_id, r.line_no, r.line) for r in rows] == [(5 * k + i, i + 1, f"{k} {i}") for k in range(12) for i in range(5)]
+
+
+def _write(folder: str, files: dict) -> None:
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+
+
+def test_mixed_csv_binds_by_name(spark, scratch_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, {"a.csv": "id,name,size\n1,x,\n2,\"y, z\",7\n", "b.csv": '\n "Size" ,extra, ID,"NAME","a, b"\n8,?,3, w ,q\n9,?,4\n',
+                    "c.csv": "name,id,size\n", "d.csv": ""})
+    rows = read_mixed_csv(spark, folder, ["id", "name", "size"], scratch_dir).collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "1", "x", None), ("a.csv", "2", "y, z", "7"), ("b.csv", "3", " w ", "8"), ("b.csv", "4", None, "9")]
+
+
+def test_mixed_csv_names_file_and_column(spark, scratch_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, {"a.csv": "id,name\n1,x\n", "b.csv": "name,number\nx,1\n"})
+    with pytest.raises(ValueError, match="b.csv lacks the column id"):
+        read_mixed_csv(spark, folder, ["id", "name"], scratch_dir)
