@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import linkage as L
 from lodestar.operators.components import connected_components
+from lodestar.operators.match_model import agreement, fit_match_model, match_probability, model_table
 from lodestar.operators.profile import column_stats, finish_profile, merge_profiles, profile
 from lodestar.sources.files import read_lines
 from lodestar.sources.linkage import FEATURES, PAIR_COLUMNS, SCORES, drop_header_lines, load_pairs, parse_pair_lines
@@ -136,6 +137,18 @@ def linked_record_groups(spark: SparkSession, data_dir: str, threshold: float =
         "record_id", "group_id", "group_size")
 
 
+def unlabelled_match_probability(spark: SparkSession, data_dir: str, out_dir: str = None) -> DataFrame:
+    """How likely each pair is one entity, from the agreement of its scores alone; the fitted model is written beside the pairs."""
+    run = out_dir or run_dir(spark, "unlabelled_match_probability")
+    pairs = parsed_pairs(spark, data_dir).good
+    pairs.select("line_id", *[agreement(F.col(s)).alias(s) for s in L.SCORE_TERMS]).write.mode("errorifexists").parquet(f"{run}/agreements")
+    agreements = spark.read.parquet(f"{run}/agreements")
+    model = fit_match_model(agreements, L.SCORE_TERMS)
+    names = [FEATURES[SCORES.index(s)] for s in L.SCORE_TERMS]
+    model_table(spark, model, names).write.mode("errorifexists").parquet(f"{run}/model")
+    return agreements.select("line_id", match_probability(model, L.SCORE_TERMS).alias("match_probability"))
+
+
 # DuckDB SQL stating what the linkage queries return, over the table linkage_lines.
 _DEC = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _SCORE_EXPRS = ",\n        ".join(
