@@ -11,7 +11,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators import ranking
+from lodestar.operators import ranking, similar
 from lodestar.operators import recommend as R
 from lodestar.operators.fold_in import fold_in
 from lodestar.operators.profile import column_stats
@@ -161,6 +161,14 @@ def recommender_holdout_auc(spark: SparkSession, data_dir: str, out_dir: str = N
     return totals.withColumn("model_auc", judged.agg(F.avg("area")).scalar())
 
 
+def similar_items(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str = None) -> DataFrame:
+    """"Listeners also played": the ``n`` items whose listeners overlap most with those of each item, with their names."""
+    run = out_dir or run_dir(spark, "similar_items")
+    best = similar.similar_items(canonical(spark, data_dir), n, run)
+    names = R.first_names(item_names(spark, data_dir).good).withColumnRenamed("item_id", "similar_id")
+    return best.join(names, "similar_id", "left").select("item_id", "rank", "similar_id", "common", "similarity", "name")
+
+
 def first_user(spark: SparkSession, data_dir: str) -> int:
     """The user of the first good play line, a default subject for single-user reports."""
     row = plays(spark, data_dir).good.orderBy("line_id").select("user_id").first()
