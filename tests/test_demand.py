@@ -116,3 +116,8 @@ def test_pooled_trips_in_a_crowd(spark, scratch_dir):
     trips = spark.createDataFrame(rows, "row_id long, license string, pickup_ms long, dropoff_ms long, pickup_x double, pickup_y double, dropoff_x double, dropoff_y double")
     assert sorted(map(tuple, closest_first(shareable_pairs(trips), scratch_dir).collect())) == _plan(trips.collect())
     assert closest_first(shareable_pairs(trips.where("row_id > 899")), f"{scratch_dir}/none").collect() == []
+
+
+def test_copies_of_trips_are_not_sent_through_the_driver(spark, data_root, capsys):
+    shareable_pairs(P.cleaned_trips(spark, f"{data_root}/sf0.001")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
