@@ -23,11 +23,11 @@ PAIRS_AT_ONCE = 200_000
 def tiles(members: DataFrame, member: str, size: int = TILE) -> DataFrame:
     """Rows of ``members`` (with ``group``) dealt to tiles: adds ``part``, ``low`` and ``high``; groups of one are dropped.
 
-    A row of a large group appears once for each part of its group.
+    A row of a large group appears once for each part of its group.  The groups grow with the rows, so both are shuffled.
     """
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     parts = F.ceil(F.col("members") / size).cast("int")
-    dealt = members.join(sizes, "group").withColumn("parts", parts).withColumn(
+    dealt = members.join(sizes.hint("merge"), "group").withColumn("parts", parts).withColumn(
         "part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
     spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return spread.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop(

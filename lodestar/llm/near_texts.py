@@ -13,7 +13,8 @@ shingles reaches a threshold (0.8 by default).
 
 A pair that meets in several bands is compared only in its first common one.
 Large groups are compared tile by tile (:mod:`lodestar.llm.groups`), and only
-sums per text leave a tile, never lists of pairs.
+sums per text leave a tile, never lists of pairs.  Every table here grows with
+the texts, so all joins shuffle both sides and none passes through the driver.
 
 A text of one to four words is one shingle.  A null text or one without words
 links with nothing and is a group of its own.
@@ -154,7 +155,7 @@ def _tiles_with_likely_pairs(classes: DataFrame, limits: list[tuple[int, int]])
     key = F.xxhash64("band", F.substring("signature", F.col("band") * BAND_BYTES + 1, F.lit(BAND_BYTES)))
     members = classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
         key.alias("group"), "band", "member")
-    rows = G.by_tile(G.tiles(members, "member").join(classes, "member").select(
+    rows = G.by_tile(G.tiles(members, "member").join(classes.hint("merge"), "member").select(
         *G.TILE_KEYS, "part", "band", "member", "copies", "signature"))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,13 +219,13 @@ def near_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")))
     likely = _tiles_with_likely_pairs(classes.drop("words_key"), limits)
     texts = docs.select(F.col("doc_id").alias("member"), "text")
-    found = stored("links", _verified(G.by_tile(likely.join(texts, "member")), limits, threshold))
+    found = stored("links", _verified(G.by_tile(likely.join(texts.hint("merge"), "member")), limits, threshold))
     links = found.groupBy("member").agg(F.sum("links").alias("links"))
     components = connected_components(found, "member", "root").withColumnRenamed("node", "member")
-    grouped = classes.join(links, "member", "left").join(components, "member", "left").select(
+    grouped = classes.join(links.hint("merge"), "member", "left").join(components.hint("merge"), "member", "left").select(
         "words_key", F.coalesce("component", "member").alias("group_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "words_key").join(grouped, "words_key", "left").select(
+    return signed.select("doc_id", "words_key").join(grouped.hint("merge"), "words_key", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     ).withColumn("kept", F.col("doc_id") == F.col("group_id"))
 

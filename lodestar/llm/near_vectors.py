@@ -171,18 +171,18 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.min("vec_id").alias("member"), F.count(F.lit(1)).alias("copies")))
     largest = classes.groupBy("same.label").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
     size = max(4, ceil(sqrt(largest * FILTERS_PASSED)))
-    passed = stored("filters", classes.join(rows.select(F.col("vec_id").alias("member"), "label", "vector"), "member").select(
+    passed = stored("filters", classes.join(rows.select(F.col("vec_id").alias("member"), "label", "vector").hint("merge"), "member").select(
         "member", "copies", "label", "vector", filter_column(F.col("vector"), size, threshold).alias("filters")))
     members = passed.select("member", "label", F.size("vector").alias("width"), F.explode("filters").alias("filter")).select(
         F.xxhash64("label", "width", "filter").alias("group"), "filter", "member")
-    tiles = G.by_tile(G.tiles(members, "member").join(passed.drop("label"), "member"))
+    tiles = G.by_tile(G.tiles(members, "member").join(passed.drop("label").hint("merge"), "member"))
     found = stored("links", _linked(tiles, threshold))
     links = found.groupBy("member").agg(F.sum("links").alias("links"))
     components = connected_components(found, "member", "root").withColumnRenamed("node", "member")
-    grouped = classes.join(links, "member", "left").join(components, "member", "left").select(
+    grouped = classes.join(links.hint("merge"), "member", "left").join(components.hint("merge"), "member", "left").select(
         "same", F.coalesce("component", "member").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return rows.select("vec_id", "same").join(grouped, "same", "left").select(
+    return rows.select("vec_id", "same").join(grouped.hint("merge"), "same", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

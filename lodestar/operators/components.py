@@ -3,8 +3,8 @@
 Works by alternating star contractions (Kiveris and others, 2014): every node
 sends its larger neighbours, and then its smaller ones, to the smallest node it
 knows, until each component is a star around its smallest node.  Each step is
-a few joins over the remaining edges; no component is ever gathered in one
-task, and the steps grow with the logarithm of the longest path.
+a few joins over the remaining edges, with both sides shuffled; no component is
+ever gathered in one task, and the steps grow with the logarithm of the longest path.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from lodestar.workspace import run_dir
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Edges ``u``, ``v`` with the smallest ``v`` of each ``u`` as ``m``."""
-    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")).hint("merge"), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from lodestar.llm import groups as G
 from lodestar.llm import near_texts as N
 from tests.test_components import plain_components
 
@@ -71,3 +72,11 @@ def test_pruning_never_needs_more_than_the_likely_matches():
 
 def test_empty_table(spark):
     assert N.near_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_no_growing_table_passes_through_the_driver(spark, capsys):
+    rows = spark.createDataFrame(made_rows(spark), "doc_id long, text string")
+    members = rows.selectExpr("doc_id AS member", "length(text) AS group")
+    for frame in (N.near_texts(rows), G.tiles(members, "member")):
+        frame.explain()
+        assert "Broadcast" not in capsys.readouterr().out
