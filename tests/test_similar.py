@@ -36,3 +36,10 @@ def test_similar_items_of_the_plays(spark, data_root, folder):
     names = {r.item_id: r.name for r in recommend.R.first_names(recommend.item_names(spark, data_dir).good).collect()}
     got = sorted(tuple(r) for r in recommend.similar_items(spark, data_dir).select("item_id", "rank", "similar_id", "common", "similarity", "name").collect())
     assert got == [(*r, names.get(r[2])) for r in _similar(plays, 10)]
+
+
+def test_items_in_many_blocks(spark, scratch_dir):
+    # made-up plays: long and short lists, also of negative ids
+    plays = [(i - 30, u) for u in range(25) for i in range(0, 60, 1 + u % 9)]
+    frame = spark.createDataFrame(plays, "item_id int, user_id int")
+    assert sorted(map(tuple, similar_items(frame, 5, scratch_dir, block_items=7, block_pairs=500).collect())) == _similar(plays, 5)
