@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.parse import java_trim, strict_int
@@ -12,22 +12,34 @@ PLAY_COLUMNS = ["line_id", "user_id", "item_id", "plays"]
 NAME_COLUMNS = ["line_id", "item_id", "name"]
 # A play line: three signed integers separated by single spaces, optionally followed by spaces.
 PLAY_LINE = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+ *\z"
+# The same with at most nine digits each, so that all three are in the range of an INT.
+SHORT_PLAY_LINE = PLAY_LINE.replace("[0-9]+", "[0-9]{1,9}")
 ALIAS_COLUMNS = ["alias_id", "canonical_id", "line_id"]
 
 
+def _play_numbers(line: Column) -> list[Column]:
+    """The first three fields of a play line as INTs, without a check of its form."""
+    fields = F.split(line, " ")
+    return [F.get(fields, i).try_cast("int") for i in range(3)]
+
+
+def _is_play(line: Column) -> Column:
+    """Whether a line holds a play; nearly all lines need one pattern only."""
+    user, item, plays = _play_numbers(line)
+    in_range = user.isNotNull() & item.isNotNull() & plays.isNotNull()
+    return line.rlike(SHORT_PLAY_LINE) | (line.rlike(PLAY_LINE) & in_range)
+
+
 def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed play columns plus ``_error`` (NULL for a good line) and ``_ok`` (true for a good line).
 
     Trailing spaces are removed, then the line must split at single spaces
     into exactly three INTs.  ``_ok`` states the same rule as one pattern over
-    the whole line plus three range checks, which is cheap to filter on.
+    the whole line plus range checks of long numbers, which is cheap to filter on.
     """
     line = F.col(line_col)
-    parts = F.split(line, " ")
-    ok = line.rlike(PLAY_LINE) & F.get(parts, 0).try_cast("int").isNotNull() \
-        & F.get(parts, 1).try_cast("int").isNotNull() & F.get(parts, 2).try_cast("int").isNotNull()
     # Each step is its own projection, so the split and every field are computed once per line.
-    fields = lines.select("line_id", F.split(F.regexp_replace(line, " +$", ""), " ").alias("_f"), ok.alias("_ok"))
+    fields = lines.select("line_id", F.split(F.regexp_replace(line, " +$", ""), " ").alias("_f"), _is_play(line).alias("_ok"))
     typed = fields.select(
         "line_id", "_f", "_ok",
         *[strict_int(F.get(F.col("_f"), i)).alias(c) for i, c in enumerate(("user_id", "item_id", "plays"))]
@@ -43,7 +55,13 @@ def parse_play_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def load_plays(lines: DataFrame, line_col: str = "line", on_error: str = "quarantine") -> Loaded:
     """``user item plays`` lines into INT interactions (item ids stay raw) and quarantined lines."""
-    return split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error, ok="_ok")
+    loaded = split_rows(parse_play_lines(lines, line_col), "_error", PLAY_COLUMNS, ["line_id"], on_error, ok="_ok")
+    if on_error == "fail":
+        return loaded
+    # The fields of a good line need no checks of their own.
+    line = F.col(line_col)
+    numbers = [n.alias(c) for n, c in zip(_play_numbers(line), PLAY_COLUMNS[1:])]
+    return loaded._replace(good=lines.where(_is_play(line)).select("line_id", *numbers))
 
 
 def parse_item_name_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -157,3 +157,12 @@ def test_fail_mode_stops_on_a_bad_line(spark):
     else:
         raise AssertionError("a malformed line must stop the job in fail mode")
     assert load_plays(_lines(spark, ["1 2 3"]), on_error="fail").good.count() == 1
+
+
+def test_play_lines_with_long_numbers(spark):
+    lines = ["2147483647 -2147483648 +7", "2147483648 1 1", "1 000000000012 3  ", "1 2 -99999999999", "999999999 1 1", "1 2 3 \n"]
+    loaded = load_plays(_lines(spark, lines))
+    found = {tuple(r)[1:] for r in loaded.good.collect()}
+    assert found == {(2147483647, -2147483648, 7), (1, 12, 3), (999999999, 1, 1)}
+    assert loaded.quarantine.count() == 3
+    assert "regexp_replace" not in loaded.good._jdf.queryExecution().optimizedPlan().toString()  # checked by one pattern, then split
