@@ -169,21 +169,22 @@ def similar_items(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str
     return best.join(names, "similar_id", "left").select("item_id", "rank", "similar_id", "common", "similarity", "name")
 
 
-def first_user(spark: SparkSession, data_dir: str) -> int:
-    """The user of the first good play line, a default subject for single-user reports."""
-    row = plays(spark, data_dir).good.orderBy("line_id").select("user_id").first()
-    return None if row is None else row[0]
+def first_user(spark: SparkSession, data_dir: str, played: DataFrame = None) -> int:
+    """The user of the first good play line, a default subject for single-user reports; ``played`` holds plays loaded before."""
+    played = plays(spark, data_dir).good if played is None else played
+    return played.agg(F.min_by("user_id", "line_id")).first()[0]
 
 
-def user_history(spark: SparkSession, data_dir: str, user: int = None) -> DataFrame:
+def user_history(spark: SparkSession, data_dir: str, user: int = None, played: DataFrame = None) -> DataFrame:
     """Distinct raw item ids one user played (aliases not resolved)."""
-    user = first_user(spark, data_dir) if user is None else user
-    return plays(spark, data_dir).good.where(F.col("user_id") == F.lit(user)).select("item_id").distinct()
+    user = first_user(spark, data_dir, played) if user is None else user
+    played = plays(spark, data_dir).good if played is None else played
+    return played.where(F.col("user_id") == F.lit(user)).select("item_id").distinct()
 
 
-def history_names(spark: SparkSession, data_dir: str, user: int = None) -> DataFrame:
+def history_names(spark: SparkSession, data_dir: str, user: int = None, played: DataFrame = None) -> DataFrame:
     """Every name row of the items in one user's history."""
-    history = user_history(spark, data_dir, user)
+    history = user_history(spark, data_dir, user, played)
     return item_names(spark, data_dir).good.join(history, "item_id", "left_semi").select("line_id", "item_id", "name")
 
 
@@ -191,18 +192,22 @@ def user_recommendation_report(spark: SparkSession, data_dir: str, user: int = N
                                model_dir: str = None) -> DataFrame:
     """For one user: names of the items played (kind ``history``) and of the five recommended items.
 
-    Pass the folder of a saved model as ``model_dir`` to answer without fitting one.
+    Pass the folder of a saved model as ``model_dir`` to answer without fitting one.  A fit writes the plays that it
+    learns from, and the report then reads those instead of the play lines.
     """
-    user = first_user(spark, data_dir) if user is None else user
     run = out_dir or run_dir(spark, "user_recommendation_report")
     if model_dir is None:
         _fit(spark, data_dir, run)
-        model_dir = f"{run}/model"
-    history = history_names(spark, data_dir, user).select(
+        model_dir, rows = f"{run}/model", spark.read.parquet(f"{run}/canonical_plays")
+    else:
+        rows = canonical(spark, data_dir)
+    played = rows.select("line_id", "user_id", F.col("raw_item_id").alias("item_id"))
+    user = first_user(spark, data_dir, played) if user is None else user
+    history = history_names(spark, data_dir, user, played).select(
         F.lit("history").alias("kind"), F.lit(None).cast("int").alias("rank"), "item_id", "name"
     )
     names = R.first_names(item_names(spark, data_dir).good)
-    own = canonical(spark, data_dir).where(F.col("user_id") == F.lit(user))
+    own = rows.where(F.col("user_id") == F.lit(user))
     recs = recommend_from_model(spark, model_dir, own, f"{run}/report").join(names, "item_id", "left").select(
         F.lit("recommended").alias("kind"), "rank", "item_id", "name"
     )

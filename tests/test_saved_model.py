@@ -85,3 +85,13 @@ def test_report_of_one_user(spark, data_root, scratch_dir):
     assert sorted(r[1:] for r in report if r.kind == "recommended") == sorted(map(tuple, best)) and len(best) == 5
     history = recommend.history_names(spark, data_dir, user).select("item_id", "name").collect()
     assert sorted(r[2:] for r in report if r.kind == "history") == sorted(map(tuple, history))
+
+
+def test_report_with_a_fit_loads_the_play_lines_once(spark, data_root, scratch_dir, monkeypatch):
+    data_dir, loads, load = f"{data_root}/sf0.001", [], recommend.plays
+    history = recommend.history_names(spark, data_dir).select("item_id", "name").collect()
+    monkeypatch.setattr(recommend, "plays", lambda *where: loads.append(where) or load(*where))
+    report = recommend.user_recommendation_report(spark, data_dir, out_dir=scratch_dir).collect()
+    assert sorted(r[2:] for r in report if r.kind == "history") == sorted(map(tuple, history))
+    assert sorted(r["rank"] for r in report if r.kind == "recommended") == [1, 2, 3, 4, 5]
+    assert len(loads) == 2  # the good lines and the rejected ones
